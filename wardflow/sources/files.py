@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wardflow.schemas import EVENT_SCHEMA
 from wardflow.settings import EVENT_FIELDS
@@ -16,14 +17,16 @@ def read_events_json(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*EVENT_FIELDS, F.col("_metadata.file_path").alias("landing_file"))
 
 
-def read_events_json_array(spark: SparkSession, path: str) -> DataFrame:
+def read_events_json_array(spark: SparkSession, path: str, with_fields: tuple = ()) -> DataFrame:
     """Files holding one (possibly indented) JSON array of events each.
 
     Read as JSON lines such files give all-null rows; here each file is parsed
-    as a whole document and its array elements become rows.
+    as a whole document and its array elements become rows. `with_fields`
+    names extra string keys to keep (e.g. landing metadata).
     """
-    df = spark.read.schema(EVENT_SCHEMA).option("multiLine", True).json(path)
-    return df.select(*EVENT_FIELDS, F.col("_metadata.file_path").alias("landing_file"))
+    schema = StructType(EVENT_SCHEMA.fields + [StructField(f, StringType(), True) for f in with_fields])
+    df = spark.read.schema(schema).option("multiLine", True).json(path)
+    return df.select(*EVENT_FIELDS, *with_fields, F.col("_metadata.file_path").alias("landing_file"))
 
 
 def read_layer(spark: SparkSession, path: str, date: str | None = None) -> DataFrame:
