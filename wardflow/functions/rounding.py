@@ -32,12 +32,14 @@ def int_div(num, den) -> Column:
 def div_round(num, den) -> Column:
     """round_half_away(num / den) as a long, for long num and positive long den.
 
-    Null when den is null or not positive, or num is null.
+    Null when den is null or zero, or num is null. For |num| and den below
+    2^50 the double quotient of the two integers is exact enough that its
+    integer part is the exact floor.
     """
     n = _col(num).cast("long")
     d = _col(den).cast("long")
-    q = int_div(2 * F.abs(n) + d, 2 * d)
-    return F.when(d > 0, F.signum(n).cast("long") * q)
+    q = F.try_divide(2 * F.abs(n) + d, 2 * d).cast("long")
+    return F.signum(n).cast("long") * q
 
 
 def round_half_away(x, scale: int) -> Column:

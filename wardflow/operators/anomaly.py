@@ -48,8 +48,7 @@ def admission_zscores(hourly: DataFrame, threshold: float | None = None, rows: i
         .withColumn("_q", F.sum(c * c).over(w))
         .withColumn("_m", div_round(F.col("_s") * 100, "_n"))  # hundredths
         .withColumn("_sd", sample_std_rounded("_n", "_s", "_q", 100))  # hundredths
-        .withColumn("_sd_eff", F.when(F.col("_n") > 0, F.when(
-            F.col("_sd").isNull() | (F.col("_sd") == 0), F.lit(100)).otherwise(F.col("_sd"))))
+        .withColumn("_sd_eff", F.when(F.col("_n") > 0, F.coalesce(F.nullif(F.col("_sd"), F.lit(0)), F.lit(100))))
         .withColumn("_z", div_round((c * 100 - F.col("_m")) * 1000, "_sd_eff"))  # thousandths
     )
     limit = int(round(threshold * 1000))

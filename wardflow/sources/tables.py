@@ -13,10 +13,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores
+    (a small table stored as one row group) over all cores. Large inputs come
+    in many splits and are returned unchanged, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing-zone ADT feed as delivered: the twelve event fields as text,
     the landing file each line came in and when it landed."""
-    df = read_table(spark, tables_dir, "adt_events")
+    df = spread_small_scan(read_table(spark, tables_dir, "adt_events"))
     return df.select(
         *[F.col(c).cast("string").alias(c) for c in EVENT_FIELDS],
         F.col("landing_file").cast("string").alias("landing_file"),
