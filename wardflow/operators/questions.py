@@ -205,7 +205,6 @@ def peak_percentiles(daily: DataFrame) -> DataFrame:
     by_peak_date = Window.partitionBy("ward_id").orderBy("peak_occupancy_percent", "report_date")
     return daily.select(
         "ward_id", "ward_name", "report_date", "peak_occupancy_percent",
-        (F.round(F.percent_rank().over(by_peak) * 1000) / F.lit(10.0)).alias("_pr"),
         F.rank().over(by_peak).alias("_rk"),
         F.count("*").over(Window.partitionBy("ward_id")).alias("_n"),
         F.ntile(4).over(by_peak_date).alias("quartile"),
