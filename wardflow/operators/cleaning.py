@@ -74,34 +74,44 @@ def add_event_time(df: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTING
 _ORDER_FIELDS = ("event_ts", "message_id", "ingestion_timestamp", "source_file")
 
 
-def _admit_order_key(cols: list[str]) -> Column:
+def _admit_order_key() -> Column:
     """Order of admits within a patient, greatest = kept: event_ts descending
-    with nulls last, then message_id descending; the remaining columns break
-    any further tie, so two admits compare equal only when the rows are
-    identical (and then it does not matter which copy is kept)."""
-    rest = [c for c in cols if c not in _ORDER_FIELDS]
-    return F.struct(
-        F.col("event_ts").isNotNull().alias("_has_ts"),
-        *[F.col(c) for c in _ORDER_FIELDS],
-        *[F.col(c) for c in rest],
-    )
+    with nulls last, then message_id descending; delivery time and landing
+    file break ties between redelivered copies."""
+    return F.struct(F.col("event_ts").isNotNull().alias("_has_ts"), *[F.col(c) for c in _ORDER_FIELDS])
 
 
 def dedup_admissions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(kept, dropped) admits: exactly one admit per patient_id survives.
-
-    The kept admit is the maximum of the order key per patient, computed as a
-    partial (map-side combined) aggregate, so a patient id carrying a large
-    share of all rows does not overload one task. The dropped admits are the
-    multiset difference of all admits and the kept ones, which groups by whole
-    rows rather than by patient.
+    """(kept, admits): exactly one admit per patient_id survives.
+
+    1. The greatest order key per patient is a partial (map-side combined)
+       aggregate over five columns, so a patient id carrying a large share of
+       all rows does not overload one task.
+    2. Admits matching their patient's key are found by a semi join on the
+       whole key (patient, time, message, delivery), which spreads evenly.
+    3. Copies identical in that key (repeated lines) collapse to one.
+
+    Only the key columns feed the aggregate, so queries that need few columns
+    still read few columns. Dropped admits are ``admits`` minus ``kept`` as
+    multisets; use ``dropped_admits`` on the columns you need.
     """
-    cols = list(df.columns)
     admits = df.where(F.col("event_type") == ADMIT)
-    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key(cols)).alias("_best"))
-    kept = best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
-    dropped = admits.select(*cols).exceptAll(kept)
-    return kept, dropped
+    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key()).alias("_best")).select(
+        F.col("patient_id").alias("_b_patient_id"),
+        *[F.col(f"_best.{c}").alias(f"_b_{c}") for c in _ORDER_FIELDS],
+    )
+    cond = [admits["patient_id"] == best["_b_patient_id"]] + [
+        admits[c].eqNullSafe(best[f"_b_{c}"]) for c in _ORDER_FIELDS
+    ]
+    kept = admits.join(best, cond, "left_semi").dropDuplicates(["patient_id", *_ORDER_FIELDS])
+    return kept, admits
+
+
+def dropped_admits(admits: DataFrame, kept: DataFrame, cols: list[str]) -> DataFrame:
+    """Admits not kept, on the given columns: a multiset difference, which
+    equals the projection of the full difference because kept rows are a
+    sub-multiset of the admits."""
+    return admits.select(*cols).exceptAll(kept.select(*cols))
 
 
 def with_kept_admit(dropped: DataFrame, kept: DataFrame) -> DataFrame:
@@ -123,10 +133,11 @@ def clean_events(bronze: DataFrame, wards: DataFrame, as_of: datetime,
     failed = tagged.where(F.col("_reason").isNotNull())
     passed = standardize_ward_names(tagged.where(F.col("_reason").isNull()).drop("_reason"), wards)
     others = passed.where(~F.coalesce(F.col("event_type") == ADMIT, F.lit(False)))
-    kept, dropped = dedup_admissions(passed)
+    kept, admits = dedup_admissions(passed)
     silver = others.select(*SILVER_COLUMNS).unionByName(kept.select(*SILVER_COLUMNS))
+    dropped = dropped_admits(admits, kept, list(REJECTED_COLUMNS))
     rejected = failed.select(*REJECTED_COLUMNS, F.col("_reason").alias("rejection_reason")).unionByName(
-        dropped.select(*REJECTED_COLUMNS, F.lit("duplicate_admission").alias("rejection_reason"))
+        dropped.withColumn("rejection_reason", F.lit("duplicate_admission"))
     ).withColumn("rejected_at", F.lit(as_of).cast("timestamp"))
     return silver, rejected
 
@@ -136,7 +147,8 @@ def admission_duplicates(bronze: DataFrame, wards: DataFrame, as_of: datetime,
     """Admits dropped by rule 5, each beside the admit that was kept."""
     tagged = add_event_time(bronze.select(*BRONZE_COLUMNS), as_of, s)
     passed = tagged.where(rejection_reason(s).isNull())
-    kept, dropped = dedup_admissions(passed)
+    kept, admits = dedup_admissions(passed)
+    dropped = dropped_admits(admits, kept, ["message_id", "patient_id", "event_ts"])
     return with_kept_admit(dropped, kept).select(
         "message_id", "patient_id", "event_ts", "kept_message_id", "kept_event_ts"
     )
