@@ -10,7 +10,7 @@ HOURS = dict(start=datetime(2025, 1, 1, 0), step=timedelta(hours=1))
 
 
 def sequential_episodes(pcts):
-    """Reference state machine: open after two hours >= 85, resolve < 80."""
+    """Sequential state machine: open after two hours >= 85, resolve < 80."""
     out, run, longest, peak, cur, start, open_ = [], 0, 0, None, None, None, False
     for h, p in enumerate(pcts):
         peak = p if peak is None else max(peak, p)
