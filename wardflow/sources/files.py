@@ -42,11 +42,13 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite",
                  partition_cols: tuple = ("event_date", "ward_id")) -> None:
     """Write an event layer partitioned by date and ward.
 
-    Rows are first clustered by the partition columns so that each task writes
-    few files per partition instead of one file per (task, partition) pair.
+    Rows are first clustered by the partition columns (a rebalance), so each
+    task writes few files per partition instead of one file per (task,
+    partition) pair; adaptive execution splits a partition that is too large
+    for one task (a busy ward on a busy day) and merges small ones.
     """
     cols = list(partition_cols)
-    out = df.repartition(*[F.col(c) for c in cols]) if cols else df
+    out = df.hint("rebalance", *cols) if cols else df
     w = out.write.mode(mode)
     if cols:
         w = w.partitionBy(*cols)
@@ -56,7 +58,7 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite",
 def write_gold(df: DataFrame, path: str, partition_cols: tuple = ("ward_id",)) -> None:
     """Replace a gold table, partitioned by ward."""
     cols = list(partition_cols)
-    w = (df.repartition(*[F.col(c) for c in cols]) if cols else df).write.mode("overwrite")
+    w = (df.hint("rebalance", *cols) if cols else df).write.mode("overwrite")
     if cols:
         w = w.partitionBy(*cols)
     w.parquet(path)
