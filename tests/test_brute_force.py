@@ -141,3 +141,69 @@ def test_sequence_violations_brute_force(layers):
     got = [(r.message_id, r.patient_id, r.event_type, r.event_ts, r.previous_event_type) for r in got]
     key = lambda t: tuple("" if x is None else str(x) for x in t)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_rolling_baseline_and_profile_brute_force(layers):
+    rows = layers.hourly.where(F.col("occupancy_percent").isNotNull()).select(
+        "ward_id", "snapshot_hour", "occupancy_percent").collect()
+    slots = defaultdict(list)
+    for r in rows:
+        slots[(r.ward_id, r.snapshot_hour.hour)].append((r.snapshot_hour, round(r.occupancy_percent * 10)))
+    want, prof = {}, {}
+    for (w, hod), items in slots.items():
+        items.sort()
+        avgs, stds = [], []
+        for i, (h, t) in enumerate(items):
+            frame = [x for _, x in items[max(0, i - 168):i + 1]]
+            a = half_away(Fraction(sum(frame), len(frame)))
+            sd = round_std(frame, 10) if len(frame) >= 2 else 0
+            d = t - a
+            trend = "rising" if d > 50 else "falling" if d < -50 else "stable"
+            want[(w, h)] = (a / 10.0, sd / 100.0, d / 10.0, trend)
+            avgs.append(a)
+            stds.append(sd)
+        prof[(w, hod)] = (half_away(Fraction(sum(avgs), len(avgs))) / 10.0,
+                          half_away(Fraction(sum(stds), len(stds))) / 100.0, len(items))
+    got = {(r.ward_id, r.snapshot_hour): (r.baseline_avg, r.baseline_std, r.delta, r.trend)
+           for r in layers.rolling.collect()}
+    assert got == want
+    gp = {(r.ward_id, r.hour_of_day): (r.baseline_avg_occupancy, r.baseline_std_occupancy, r.sample_count)
+          for r in layers.baseline.collect()}
+    assert gp == prof
+
+
+def test_breach_episodes_brute_force(layers):
+    from datetime import timedelta
+    rows = layers.hourly.where(F.col("occupancy_percent").isNotNull()).select(
+        "ward_id", "snapshot_hour", "occupancy_percent").collect()
+    per = defaultdict(dict)
+    for r in rows:
+        per[r.ward_id][r.snapshot_hour] = r.occupancy_percent
+    want = set()
+    for w, series in per.items():
+        h, end = min(series), max(series)
+        pct = None
+        run = longest = 0
+        peak = cur = start = None
+        is_open = False
+        while h <= end:
+            pct = series.get(h, pct)
+            peak = pct if peak is None else max(peak, pct)
+            run = run + 1 if pct >= 85 else 0
+            longest = max(longest, run)
+            if run >= 2:
+                cur = pct
+                if not is_open:
+                    is_open, start = True, h
+            if pct < 80:
+                if is_open:
+                    want.add((w, start, h, float(longest), peak, cur, "resolved"))
+                run = longest = 0
+                peak = cur = start = None
+                is_open = False
+            h += timedelta(hours=1)
+        if is_open:
+            want.add((w, start, None, float(longest), peak, cur, "active"))
+    got = {(r.ward_id, r.breach_start_time, r.resolved_at, r.consecutive_hours, r.peak_occupancy_percent,
+            r.current_occupancy_percent, r.status) for r in layers.episodes.collect()}
+    assert got == want

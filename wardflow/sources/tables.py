@@ -17,8 +17,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     """Spread a scan that arrives in fewer splits than the cluster has cores
     (a small table stored as one row group) over all cores. Large inputs come
     in many splits and are returned unchanged, with no extra shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect): leave the scan as it is
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
