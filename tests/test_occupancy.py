@@ -25,7 +25,7 @@ def test_status_bands_on_rounded_percent(spark):
     nets = [-1, 13, 14, 17, 19, 21]
     wards = spark.createDataFrame([("W", "W", 20, None, None)], WARDS)
     df = spark.createDataFrame([("W", n) for n in nets], "ward_id string, net long").join(wards, "ward_id")
-    got = occupancy.with_occupancy(df, "net").select("occupancy_percent", "status").collect()
+    got = occupancy.with_occupancy(df, "net").orderBy("net").select("occupancy_percent", "status").collect()
     assert [(r.occupancy_percent, r.status) for r in got] == [
         (0.0, "normal"), (65.0, "normal"), (70.0, "elevated"), (85.0, "warning"),
         (95.0, "critical"), (100.0, "critical")]

@@ -113,7 +113,7 @@ def extract_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    L = Layers(spark, tables_dir)
+    L = Layers(spark, tables_dir).materialize("silver", "hourly")
     alerts = serving.threshold_alerts(L.current_table, L.as_of)
     return feeds.dashboard_summary(L.current_table, L.episodes, L.zscores, alerts)
 

@@ -29,6 +29,17 @@ class Layers:
         self.as_of = as_of
         self.s = settings
 
+    def materialize(self, *names: str) -> "Layers":
+        """Checkpoint the named layers (e.g. "silver", "hourly") to the shared
+        checkpoint folder, so a query that reads them several times computes
+        them once and later stages start from the written rows."""
+        from wardflow.session import shared_dir
+        shared_dir(self.spark)
+        for name in names:
+            df = getattr(self, name).checkpoint(eager=True)
+            self.__dict__[name] = df
+        return self
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
@@ -44,11 +55,11 @@ class Layers:
     def _bronze_split(self) -> tuple[DataFrame, DataFrame]:
         return ingest.ingest_bronze(self.raw, self.as_of)
 
-    @property
+    @cached_property
     def bronze(self) -> DataFrame:
         return self._bronze_split[0]
 
-    @property
+    @cached_property
     def dead_letter(self) -> DataFrame:
         return self._bronze_split[1]
 
@@ -56,11 +67,11 @@ class Layers:
     def _silver_split(self) -> tuple[DataFrame, DataFrame]:
         return cleaning.clean_events(self.bronze, self.wards, self.as_of, self.s)
 
-    @property
+    @cached_property
     def silver(self) -> DataFrame:
         return self._silver_split[0]
 
-    @property
+    @cached_property
     def rejected(self) -> DataFrame:
         return self._silver_split[1]
 
