@@ -152,3 +152,22 @@ def admission_duplicates(bronze: DataFrame, wards: DataFrame, as_of: datetime,
     return with_kept_admit(dropped, kept).select(
         "message_id", "patient_id", "event_ts", "kept_message_id", "kept_event_ts"
     )
+
+
+def union_events(*frames: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing from a frame are null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def coerce_timestamps(df: DataFrame) -> DataFrame:
+    """Parse every text column whose name contains 'time' or 'date' or ends in
+    '_at' as a timestamp; values that do not parse become null."""
+    out = df
+    for f in df.schema.fields:
+        n = f.name.lower()
+        if f.dataType.simpleString() == "string" and ("time" in n or "date" in n or n.endswith("_at")):
+            out = out.withColumn(f.name, F.try_to_timestamp(F.col(f.name)))
+    return out

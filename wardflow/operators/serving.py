@@ -80,3 +80,11 @@ def threshold_alerts(current: DataFrame, as_of: datetime, warn_pct: float = 85.0
         F.lit(False).alias("acknowledged"),
         F.lit(as_of).cast("timestamp").alias("created_at"),
     )
+
+
+def upsert_daily(daily: DataFrame, hourly: DataFrame, report_date) -> DataFrame:
+    """Recompute one day's summary from the hourly table and replace that
+    day's rows of the daily table (other days stay)."""
+    from wardflow.operators.baseline import daily_summary
+    day = daily_summary(hourly.where(F.to_date("snapshot_hour") == F.lit(report_date)))
+    return upsert_by_key(daily, day.select(*daily.columns), ["ward_id", "report_date"])

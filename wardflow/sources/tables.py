@@ -64,3 +64,15 @@ def load_wards_json(spark: SparkSession, path: str) -> DataFrame:
     """The ward dimension from a ward-config JSON document ``{"wards": [...]}``."""
     doc = spark.read.option("multiLine", True).json(path)
     return flatten_wards(doc.select(F.inline("wards")))
+
+
+def publish_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Expose a layer to SQL under `name`: as a temporary view, or, with
+    `path`, as a table written there (replaced) and registered by name.
+    Returns the published table as read back through its name."""
+    spark = df.sparkSession
+    if path is None:
+        df.createOrReplaceTempView(name)
+    else:
+        df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)
