@@ -81,23 +81,28 @@ def current_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ward_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ward: events, admissions, discharges, distinct patients, first and last event."""
     return reports.ward_activity(Layers(spark, tables_dir).silver)
 
 
 def patients_by_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ward name and event type: events and distinct patients."""
     return reports.patients_by_event_type(Layers(spark, tables_dir).silver)
 
 
 def hourly_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and admissions per hour of day, hospital-wide."""
     return reports.hourly_distribution(Layers(spark, tables_dir).silver)
 
 
 def events_by_ward_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per ward name, ward type and event type."""
     L = Layers(spark, tables_dir)
     return reports.events_by_ward_type(L.silver, L.wards)
 
 
 def event_time_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ward name and event type: events, first and last event time."""
     return reports.event_time_span(Layers(spark, tables_dir).silver)
 
 
@@ -112,40 +117,50 @@ def category_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent diagnosis categories."""
     return reports.top_categories(Layers(spark, tables_dir).silver)
 
 
 def event_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total and emergency events, emergency share and the busiest hour of day."""
     return reports.event_kpis(Layers(spark, tables_dir).silver)
 
 
 def icu_admission_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Admissions to wards whose name contains ICU."""
     return reports.icu_admission_cohort(Layers(spark, tables_dir).silver)
 
 
 def hospital_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: unweighted mean of ward daily averages and peaks."""
     return reports.hospital_daily_trend(Layers(spark, tables_dir).daily)
 
 
 def ward_occupancy_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ward: unrounded mean and maximum hourly occupancy."""
     return reports.ward_occupancy_stats(Layers(spark, tables_dir).hourly)
 
 
 def occupancy_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean occupancy by hour of day for the five wards with the most hourly rows."""
     return reports.occupancy_heatmap(Layers(spark, tables_dir).hourly)
 
 
 def capacity_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hospital capacity headline: wards, beds, unweighted mean and maximum occupancy, critical wards."""
     return reports.capacity_kpis(Layers(spark, tables_dir).current_table)
 
 
 def hospital_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bed-weighted hospital occupancy with beds and wards under pressure."""
     return reports.hospital_occupancy(Layers(spark, tables_dir).current_table)
 
 
 def occupancy_correlations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pearson correlations between occupancy, capacity and flow over hourly rows."""
     return reports.occupancy_correlations(Layers(spark, tables_dir).hourly)
 
 
 def range_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sanity check of current occupancy: extremes and rows out of range."""
     return quality.range_violations(Layers(spark, tables_dir).current_table)

@@ -26,10 +26,12 @@ from wardflow.settings import DEFAULT_SETTINGS, Settings
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written bronze layer with its fixed schema."""
     return spark.read.schema(BRONZE_SCHEMA).parquet(path).select(*BRONZE_COLUMNS)
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written silver layer with its fixed schema."""
     return spark.read.schema(SILVER_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
 
 

@@ -27,4 +27,5 @@ def oracle_sql(name: str) -> str:
 
 
 def all_oracle_sql() -> dict[str, str]:
+    """The DuckDB SQL of every query that has one."""
     return {name: oracle_sql(name) for name in ORACLE_QUERIES}
