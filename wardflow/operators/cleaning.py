@@ -74,36 +74,33 @@ def add_event_time(df: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTING
 _ORDER_FIELDS = ("event_ts", "message_id", "ingestion_timestamp", "source_file")
 
 
-def _admit_order_key() -> Column:
+def _admit_order_key(cols: list[str]) -> Column:
     """Order of admits within a patient, greatest = kept: event_ts descending
-    with nulls last, then message_id descending; delivery time and landing
-    file break ties between redelivered copies."""
-    return F.struct(F.col("event_ts").isNotNull().alias("_has_ts"), *[F.col(c) for c in _ORDER_FIELDS])
+    with nulls last, then message_id descending, then delivery time and
+    landing file; the remaining columns break any further tie, so the choice
+    is the same on every run even between copies that differ only in, say, a
+    missing ward name."""
+    rest = [c for c in cols if c not in _ORDER_FIELDS]
+    return F.struct(
+        F.col("event_ts").isNotNull().alias("_has_ts"),
+        *[F.col(c) for c in _ORDER_FIELDS],
+        *[F.col(c) for c in rest],
+    )
 
 
 def dedup_admissions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(kept, admits): exactly one admit per patient_id survives.
 
-    1. The greatest order key per patient is a partial (map-side combined)
-       aggregate over five columns, so a patient id carrying a large share of
-       all rows does not overload one task.
-    2. Admits matching their patient's key are found by a semi join on the
-       whole key (patient, time, message, delivery), which spreads evenly.
-    3. Copies identical in that key (repeated lines) collapse to one.
-
-    Only the key columns feed the aggregate, so queries that need few columns
-    still read few columns. Dropped admits are ``admits`` minus ``kept`` as
-    multisets; use ``dropped_admits`` on the columns you need.
+    The kept admit is the greatest order key per patient, computed as a
+    partial (map-side combined) aggregate, so a patient id carrying a large
+    share of all rows does not overload one task, and read back out of the
+    aggregate. Dropped admits are ``admits`` minus ``kept`` as multisets; use
+    ``dropped_admits`` on the columns you need.
     """
+    cols = list(df.columns)
     admits = df.where(F.col("event_type") == ADMIT)
-    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key()).alias("_best")).select(
-        F.col("patient_id").alias("_b_patient_id"),
-        *[F.col(f"_best.{c}").alias(f"_b_{c}") for c in _ORDER_FIELDS],
-    )
-    cond = [admits["patient_id"] == best["_b_patient_id"]] + [
-        admits[c].eqNullSafe(best[f"_b_{c}"]) for c in _ORDER_FIELDS
-    ]
-    kept = admits.join(best, cond, "left_semi").dropDuplicates(["patient_id", *_ORDER_FIELDS])
+    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key(cols)).alias("_best"))
+    kept = best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
     return kept, admits
 
 
