@@ -16,7 +16,8 @@ ORACLE_QUERIES = (
     "ward_activity", "verify_silver", "verify_bronze", "late_arrival_report", "unknown_wards",
     "ward_dimension", "duplicate_count", "extract_confidence", "hourly_distribution",
     "patients_by_event_type", "event_time_span", "events_by_ward_type", "ward_utilization",
-    "icu_admission_cohort", "event_kpis", "cleaning_funnel",
+    "icu_admission_cohort", "event_kpis", "cleaning_funnel", "ward_occupancy_stats",
+    "admissions_by_weekday",
 )
 
 
