@@ -17,7 +17,7 @@ ORACLE_QUERIES = (
     "ward_dimension", "duplicate_count", "extract_confidence", "hourly_distribution",
     "patients_by_event_type", "event_time_span", "events_by_ward_type", "ward_utilization",
     "icu_admission_cohort", "event_kpis", "cleaning_funnel", "ward_occupancy_stats",
-    "admissions_by_weekday",
+    "admissions_by_weekday", "hospital_daily_trend", "daily_peak_hour", "occupancy_range", "moving_average",
 )
 
 

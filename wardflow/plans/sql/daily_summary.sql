@@ -1,10 +1 @@
-SELECT ward_id, min(ward_name) AS ward_name, CAST(snapshot_hour AS DATE) AS report_date,
-       ((2 * sum(CAST(round(occupancy_percent * 10) AS BIGINT)) + count(*)) // (2 * count(*))) / 10.0
-           AS avg_occupancy_percent,
-       max(occupancy_percent) AS peak_occupancy_percent,
-       min(occupancy_percent) AS min_occupancy_percent,
-       CAST(sum(admits_count) AS BIGINT) AS total_admits,
-       CAST(sum(discharges_count) AS BIGINT) AS total_discharges,
-       CAST(count(*) FILTER (WHERE occupancy_percent >= 85) AS BIGINT) AS sla_breach_hours
-FROM hourly WHERE occupancy_percent IS NOT NULL
-GROUP BY ward_id, CAST(snapshot_hour AS DATE)
+SELECT * FROM daily
