@@ -1,7 +1,8 @@
 """DuckDB SQL stating what some queries return, used to test them.
 
-``layers.sql`` holds the shared bronze -> silver -> hourly chain as common
-table expressions; each ``<query>.sql`` holds the final SELECT of one query.
+``layers.sql`` holds the shared bronze -> silver -> hourly -> daily chain as
+common table expressions; each ``<query>.sql`` holds the final SELECT of one
+query (or continues the list of expressions with its own, then selects).
 The SQL reads the source tables registered as views under their own names.
 """
 
@@ -18,6 +19,7 @@ ORACLE_QUERIES = (
     "patients_by_event_type", "event_time_span", "events_by_ward_type", "ward_utilization",
     "icu_admission_cohort", "event_kpis", "cleaning_funnel", "ward_occupancy_stats",
     "admissions_by_weekday", "hospital_daily_trend", "daily_peak_hour", "occupancy_range", "moving_average",
+    "pressure_streaks", "week_over_week",
 )
 
 
