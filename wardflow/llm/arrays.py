@@ -93,6 +93,11 @@ def words(data: np.ndarray, offsets: np.ndarray, table: np.ndarray) -> tuple[np.
     return mixed((total[end] - total[start]) * inverse[start]), start, end, np.searchsorted(start, offsets)
 
 
+def byte_codes(data: np.ndarray) -> np.ndarray:
+    """A random 64-bit value for each byte."""
+    return _BYTE_VALUES[data]
+
+
 def joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Codes of left parts followed by right parts."""
     codes = left * _MULTIPLY
