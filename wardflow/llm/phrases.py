@@ -35,61 +35,84 @@ def _owner(before: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _shard_anchors(docs: pa.Table) -> pa.Table:
-    """Each anchor of a shard once, with the least and the greatest id of its documents."""
-    names, found = ids(docs), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for first, before, _, anchors in _anchors(docs):
-        found.append((anchors.code, names[first + _owner(before, anchors.first)]))
-    code, name = (np.concatenate(x) for x in zip(*found))
-    code, low, high = summed(code, (np.minimum, name), (np.maximum, name))
-    return table(code=code, shard=np.full(len(code), docs["shard"][0].as_py() if len(docs) else 0), low=low, high=high)
+    """Each anchor of a shard once, and whether several of its documents have it."""
+    code, low, high = _spread(docs, lambda anchors: (anchors.code, anchors.first))
+    return table(code=code, shard=_shard(docs, len(code)), several=(low < high).astype(np.int64))
 
 
 def _shard_windows(docs: pa.Table, known: pa.Table) -> pa.Table:
-    """Each window whose anchor recurs, as in _shard_anchors."""
-    names, recurring = ids(docs), np.sort(codes_of(known, "code"))
-    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    for first, before, _, anchors in _anchors(docs):
+    """Each window whose anchor recurs once, with its first document in the shard, and whether several have it."""
+    recurring = np.sort(codes_of(known, "code"))
+
+    def chosen(anchors: Anchors) -> tuple[np.ndarray, np.ndarray]:
         at, _ = anchors.members(find(anchors.code, recurring) >= 0)
-        found.append((anchors.windows.codes(at, WINDOW), names[first + _owner(before, at)]))
+        return anchors.windows.codes(at, WINDOW), at
+
+    code, low, high = _spread(docs, chosen)
+    return table(code=code, shard=_shard(docs, len(code)), low=low, several=(low < high).astype(np.int64))
+
+
+def _shard(docs: pa.Table, n: int) -> np.ndarray:
+    return np.full(n, docs["shard"][0].as_py() if len(docs) else 0)
+
+
+def _spread(docs: pa.Table, codes_and_places) -> list[np.ndarray]:
+    """Distinct codes, with the least and the greatest id of the documents that have them."""
+    names, found = ids(docs), [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for first, before, _, anchors in _anchors(docs):
+        code, at = codes_and_places(anchors)
+        found.append((code, names[first + _owner(before, at)]))
     code, name = (np.concatenate(x) for x in zip(*found))
-    code, low, high = summed(code, (np.minimum, name), (np.maximum, name))
-    return table(code=code, shard=np.full(len(code), docs["shard"][0].as_py() if len(docs) else 0), low=low, high=high)
+    return summed(code, (np.minimum, name), (np.maximum, name))
 
 
-def _located(docs: pa.Table, known: pa.Table) -> pa.Table:
-    """Compiles the shard's confirmed windows and streams its documents through the automaton."""
+def _automaton(docs: pa.Table, known: pa.Table):
+    """The automaton of the shard's confirmed windows, each one's first id, and the letters that stand for word codes."""
     order = np.argsort(codes_of(known, "code"))
-    confirmed, firsts = codes_of(known, "code")[order], known["first_id"].to_numpy()[order]
-    names = ids(docs)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-    letters: dict[int, int] = {}
-    compiled = np.zeros(len(confirmed), bool)
-    for _, _, codes, anchors in _anchors(docs) if len(confirmed) else ():
+    confirmed, here = codes_of(known, "code")[order], known["here"].to_numpy()[order]
+    names, automaton = ids(docs), ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    # Where the first document lies in another shard, all occurrences here are later ones.
+    firsts = np.where(here > 0, np.iinfo(np.int64).max, np.iinfo(np.int64).min)
+    compiled, found = np.zeros(len(confirmed), bool), []
+    for first, before, codes, anchors in _anchors(docs) if len(confirmed) else ():
         at, _ = anchors.members(np.ones(len(anchors.first), bool))
         which = find(anchors.windows.codes(at, WINDOW), confirmed)
+        at, which = at[which >= 0], which[which >= 0]
+        np.minimum.at(firsts, which, names[first + _owner(before, at)])
         new, place = np.unique(which, return_index=True)
-        for pattern, start in zip(new.tolist(), at[place].tolist()):
-            if pattern >= 0 and not compiled[pattern]:
-                compiled[pattern] = True
-                said = codes[start:start + WINDOW].tolist()
-                automaton.add_word(tuple(letters.setdefault(c, len(letters) + 1) for c in said), pattern)
+        place = at[place[~compiled[new]]]
+        new = new[~compiled[new]]
+        compiled[new] = True
+        found.append((new, codes[place[:, None] + np.arange(WINDOW)]))
+    letters = np.unique(np.concatenate([x[1].ravel() for x in found])) if found else np.zeros(0, np.uint64)
+    for new, said in found:
+        for pattern, phrase in zip(new.tolist(), np.searchsorted(letters, said).tolist()):
+            automaton.add_word(tuple(phrase), pattern)
     if len(automaton):
         automaton.make_automaton()
-    texts = docs["text"].combine_chunks().cast(pa.large_binary())
+    return automaton, firsts, letters
+
+
+def _located(docs: pa.Table, known: pa.Table) -> pa.Table:
+    """Streams all documents of a shard through its automaton and removes what it finds in later documents."""
+    automaton, firsts, letters = _automaton(docs, known)
+    names, texts = ids(docs), docs["text"].combine_chunks().cast(pa.large_binary())
     n_words, n_removed, kept = [], [], []
     for first, last, data, offsets in parts(docs):
         codes, _, _, before = arrays.words(data, offsets, _WORDS)
-        said = [letters.get(c, 0) for c in codes.tolist()] if letters else []
+        spoken = find(codes, letters)
+        spoken[spoken < 0] = len(letters)  # a letter of no phrase
         for i in range(last - first):
             words = (texts[first + i].as_py() or b"").split()
-            cover = np.zeros(len(words) + 1, np.int64)
-            if letters and len(words) >= WINDOW:
-                for end, pattern in automaton.iter(tuple(said[before[i]:before[i + 1]])):
-                    if firsts[pattern] < names[first + i]:
-                        cover[end + 1 - WINDOW] += 1
-                        cover[end + 1] -= 1
-            gone = np.cumsum(cover[:-1]) > 0
-            left = [w for w, g in zip(words, gone.tolist()) if not g] if gone.any() else words
+            left = words
+            if len(letters) and len(words) >= WINDOW:
+                hits = np.array(list(automaton.iter(tuple(spoken[before[i]:before[i + 1]].tolist()))), np.int64).reshape(-1, 2)
+                ends = hits[firsts[hits[:, 1]] < names[first + i], 0]
+                if len(ends):
+                    cover = np.zeros(len(words) + 1, np.int64)
+                    cover[ends + 1 - WINDOW] += 1
+                    cover[ends + 1] -= 1
+                    left = [w for w, c in zip(words, np.cumsum(cover).tolist()) if not c]
             n_words.append(len(words))
             n_removed.append(len(words) - len(left))
             kept.append(b" ".join(left).decode())
@@ -106,13 +129,12 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
     texts have no words. Rows with the same id don't count as earlier than each
     other, and a missing id counts as the largest.
     """
-    shards = sharded(docs)
-    anchor = Window.partitionBy("code")
-    anchors = (each_shard(shards, _shard_anchors, "code bigint, shard bigint, low bigint, high bigint")
-               .withColumn("first_id", F.min("low").over(anchor)).withColumn("last_id", F.max("high").over(anchor))
-               .where("first_id < last_id").select("shard", "code"))
-    windows = (each_shard_with(shards, anchors, _shard_windows, "code bigint, shard bigint, low bigint, high bigint")
-               .withColumn("first_id", F.min("low").over(anchor)).where("first_id < high").select("shard", "code", "first_id"))
+    shards, same = sharded(docs), Window.partitionBy("code")
+    anchors = (each_shard(shards, _shard_anchors, "code bigint, shard bigint, several bigint")
+               .withColumn("shards", F.count("*").over(same)).where("shards > 1 or several > 0").select("shard", "code"))
+    windows = (each_shard_with(shards, anchors, _shard_windows, "code bigint, shard bigint, low bigint, several bigint")
+               .withColumn("here", (F.col("low") == F.min("low").over(same)).cast("bigint"))
+               .where("here = 0 or several > 0").select("shard", "code", "here"))
     return each_shard_with(shards, windows, _located, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
