@@ -80,7 +80,7 @@ def _dealt(nodes: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
              .withColumn("weights", F.sum("weight").over(siblings) - F.coalesce(F.sum("weight").over(before), F.lit(0.0)))
              .withColumn("full", F.col("can") * F.col("weights") <= F.col("weight") * F.col("left")))
     first = F.min(F.when(~F.col("full") & (F.col("weight") > 0), F.struct(
-        (F.col("can") / F.col("weight")).alias("order"), (F.col("left") / F.col("weights")).alias("rate")))).over(siblings)
+        (F.col("can") / F.col("weight")).alias("order"), (-F.col("weights")).alias("place"), (F.col("left") / F.col("weights")).alias("rate")))).over(siblings)
     return nodes.withColumn("rate", first["rate"]).withColumn("given", F.when(F.col("full"), F.col("can")).otherwise(
         F.greatest(F.lit(0.0), F.least("can", F.col("weight") * F.col("rate")))))
 

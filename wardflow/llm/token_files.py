@@ -11,6 +11,7 @@ find the i-th end without reading those before it.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -87,11 +88,19 @@ class EliasFano:
         return out
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """Parts of a word with the same ids in turn: letters, in lower case as the vocabulary has them, and a closing mark."""
+    body, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+    if not body.isalpha() or "\u03a3" in body:  # a final sigma depends on its neighbours
+        return (word,)
+    return (body.lower(), end) if end else (body.lower(),)
+
+
 class WordEncoder:
     """Token ids of whole texts, each distinct word encoded once.
 
-    For vocabularies whose tokens never cross white space: a text's ids are then
-    those of its words in turn.
+    For vocabularies in lower case whose tokens cross neither white space nor the
+    border of letters and marks: a text's ids are then those of its words in turn.
     """
 
     def __init__(self, vocabulary: str):
@@ -99,17 +108,23 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.known: dict[str, list[int]] = {}
+        self.id_type = np.dtype(f"<u{self.id_bytes}")
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         spoken = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [w for w in set(chain.from_iterable(spoken)) if w not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
+        used = set(chain.from_iterable(spoken))
+        if len(self.known) + len(used) > KNOWN_WORDS:
             self.known = {}
-            new = list(set(chain.from_iterable(spoken)))
-        self.known.update(zip(new, (x.ids for x in self.tokenizer.encode_batch(new, add_special_tokens=False))))
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, text)), np.uint32) for text in spoken]
+        split = {word: _parts(word) for word in used if word not in self.known}
+        new = list({part for parts in split.values() for part in parts if part not in self.known})
+        form = "<%d" + ("H" if self.id_bytes == 2 else "I")
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            self.known[part] = struct.pack(form % len(ids), *ids)
+        self.known.update((word, b"".join(map(self.known.__getitem__, parts))) for word, parts in split.items() if word not in self.known)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), self.id_type) for text in spoken]
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> None:
@@ -128,7 +143,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
 
         def packed() -> pa.RecordBatch:
             ends = EliasFano.of(np.cumsum([len(x) for x in ids]))
-            row = (shard, block, first, held, encoder.id_bytes, np.concatenate(ids).astype(f"<u{encoder.id_bytes}").tobytes(), names,
+            row = (shard, block, first, held, encoder.id_bytes, np.concatenate(ids).tobytes(), names,
                    ends.low_bits, ends.low, ends.high, ends.samples)
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=_NAMES)
 
@@ -136,7 +151,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
                 for name, found in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()])):
-                    ids.append(np.append(found, np.uint32(end_id)))
+                    ids.append(np.append(found, found.dtype.type(end_id)))
                     names.append(name)
                     held += len(ids[-1])
                     if held >= block_ids:
