@@ -75,3 +75,13 @@ def test_resolve_needs_below_80(spark):
     assert breaches.resolve_breaches(b, at80, as_of).first().status == "active"
     r = breaches.resolve_breaches(b, below, as_of).first()
     assert r.status == "resolved" and r.resolved_at == as_of
+
+
+def test_alerts_since_goes_on_from_the_last_alert(spark, odd_dir):
+    from wardflow.plans.breaches import alerts_since
+    whole = alerts_since(spark, odd_dir, None).collect()
+    keys = [(r.created_at, r.ward_id) for r in whole]
+    assert whole and keys == sorted(keys) and min(r.occupancy_percent for r in whole) >= 85
+    middle = keys[len(keys) // 2]
+    assert [(r.created_at, r.ward_id) for r in alerts_since(spark, odd_dir, *middle).collect()] == keys[len(keys) // 2 + 1:]
+    assert alerts_since(spark, odd_dir, *keys[-1]).count() == 0

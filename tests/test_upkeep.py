@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.operators import upkeep
-from wardflow.plans.jobs import append_checked
+from wardflow.plans.jobs import run_batch_loads
 from wardflow.plans.layers import Layers
 from wardflow.session import new_run_dir
+from wardflow.sources.files import write_events, write_gold
 
 
 def test_corrections_merge_idempotent(spark, odd_dir):
@@ -29,15 +30,26 @@ def test_retention_split_conserves_rows(spark, odd_dir):
     assert a.where(F.col("event_date") >= date(2026, 3, 2)).count() == 0
 
 
-def test_schema_checked_append(spark):
+def test_batch_loads_count_on_and_refuse_other_schemas(spark):
     path = new_run_dir(spark, "test-append") + "/t"
-    b1 = spark.createDataFrame([("m1", "x")], "message_id string, v string")
-    assert append_checked(spark, path, b1, 1, exists=False)
-    bad = spark.createDataFrame([("m2", 5)], "message_id string, bad_column long")
-    assert not append_checked(spark, path, bad, 2, exists=True)
-    assert append_checked(spark, path, b1, 2, exists=True)
-    t = spark.read.parquet(path)
-    assert t.count() == 2
-    assert upkeep.read_as_of_batch(t, 1).count() == 1
-    h = upkeep.load_history(t.withColumn("landing_file", F.lit("f")).withColumn("received_at", F.current_timestamp()))
-    assert [r.total_rows for r in h.orderBy("batch_id").collect()] == [1, 2]
+    schema = "message_id string, landing_file string, received_at timestamp"
+    def feed(*rows):
+        return spark.createDataFrame([(m, f, datetime(2026, 1, day)) for m, f, day in rows], schema)
+
+    first = run_batch_loads(spark, feed(("m1", "b", 2), ("m2", "a", 1), ("m3", "a", 3)), path)
+    assert [(r.batch_id, r.landing_file, r.total_rows) for r in first.orderBy("batch_id").collect()] == [(1, "a", 2), (2, "b", 3)]
+    with pytest.raises(upkeep.SchemaMismatch):
+        run_batch_loads(spark, feed(("m4", "c", 4)).withColumn("extra", F.lit(1)), path)
+    second = run_batch_loads(spark, feed(("m5", "a", 5)), path)
+    assert [(r.batch_id, r.total_rows) for r in second.orderBy("batch_id").collect()] == [(1, 2), (2, 3), (3, 4)]
+    table = spark.read.parquet(path)
+    assert sorted(r.message_id for r in upkeep.read_as_of_batch(table, 2).collect()) == ["m1", "m2", "m3"]
+
+
+def test_rebuilt_layers_hold_no_old_partitions(spark):
+    path = new_run_dir(spark, "test-rebuild")
+    rows = spark.createDataFrame([("m1", "W-1", "2026-01-01"), ("m2", "W-2", "2026-01-02")], "message_id string, ward_id string, event_date string")
+    for write in (lambda df: write_events(df, f"{path}/events"), lambda df: write_gold(df, f"{path}/gold")):
+        write(rows)
+        write(rows.where("ward_id = 'W-2'"))
+    assert [spark.read.parquet(f"{path}/{x}").count() for x in ("events", "gold")] == [1, 1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CURRENT_COLUMNS = [
@@ -64,10 +64,11 @@ def append_snapshot(hourly: DataFrame, current: DataFrame, as_of: datetime) -> t
     return upsert_by_key(hourly, snap.select(*hourly.columns), ["ward_id", "snapshot_hour"]), snap
 
 
-def threshold_alerts(current: DataFrame, as_of: datetime, warn_pct: float = 85.0,
+def threshold_alerts(current: DataFrame, as_of: datetime | Column, warn_pct: float = 85.0,
                      critical_pct: float = 95.0) -> DataFrame:
     """One 'sla_breach' alert per ward at or above warn_pct, critical from
-    critical_pct; message '{ward} at {pct}% occupancy'."""
+    critical_pct; message '{ward} at {pct}% occupancy'. `as_of`, a time or a column,
+    becomes created_at."""
     hot = current.where(F.col("occupancy_percent") >= warn_pct)
     return hot.select(
         "ward_id", "ward_name",

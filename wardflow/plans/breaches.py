@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import breaches, census, explain, feeds, questions, serving
 from wardflow.operators.breaches import EPISODE_COLUMNS
 from wardflow.plans.layers import Layers
+from wardflow.settings import utc
 
 
 def breach_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,6 +145,13 @@ def alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feeds.alert_feed(alerts, L.episodes, L.as_of)
 
 
+def alerts_since(spark: SparkSession, tables_dir: str, created_at: datetime | None = utc(2026, 1, 1),
+                 ward_id: str | None = "W-00001") -> DataFrame:
+    """Threshold alerts of every hour that come after a client's cursor, oldest first."""
+    alerts = serving.threshold_alerts(Layers(spark, tables_dir).hourly, F.col("snapshot_hour"))
+    return feeds.alerts_since(alerts, created_at, ward_id)
+
+
 def ward_history(spark: SparkSession, tables_dir: str, ward_id: str = "W-00001", hours: int = 24) -> DataFrame:
     """One ward's hourly occupancy over the last hours, oldest first."""
     L = Layers(spark, tables_dir)

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.operators import anomaly, baseline, breaches, cleaning, explain, ingest, occupancy, quality, serving
-from wardflow.operators.upkeep import cluster_by_ward_time, merge_corrections, retention_split, retention_summary
+from wardflow.operators.upkeep import (
+    SchemaMismatch, check_schema, cluster_by_ward_time, load_history, merge_corrections, number_batches, retention_split, retention_summary)
 from wardflow.plans.layers import Layers
 from wardflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from wardflow.session import new_run_dir
@@ -313,15 +315,23 @@ def serving_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- schema-checked batch loads -------------------------------------------
 
-def append_checked(spark: SparkSession, table_path: str, batch: DataFrame, batch_id: int,
-                   exists: bool) -> bool:
-    """Append one batch tagged with its batch_id; refuse (return False, write
-    nothing) when its columns or types differ from the table's."""
-    from wardflow.operators.upkeep import SchemaMismatch, check_schema
-    tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if exists:
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None where there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def append_checked(spark: SparkSession, table_path: str, tagged: DataFrame) -> bool:
+    """Append rows that carry their batch_id; refuse (return False, write
+    nothing) when columns or types differ from the table's."""
+    table = stored_table(spark, table_path)
+    if table is not None:
         try:
-            check_schema(spark.read.parquet(table_path).schema, tagged.schema)
+            check_schema(table.schema, tagged.schema)
         except SchemaMismatch:
             return False
     tagged.write.mode("append").parquet(table_path)
@@ -331,17 +341,13 @@ def append_checked(spark: SparkSession, table_path: str, batch: DataFrame, batch
 def run_batch_loads(spark: SparkSession, raw: DataFrame, table_path: str) -> DataFrame:
     """Load the landing files as numbered batches (one batch per file, by
     first arrival) into an append-only table in one pass, and return its load
-    history. Every batch carries the feed's schema, which is checked once
-    against the table before the append."""
-    from wardflow.operators.upkeep import load_history, number_batches
-    tagged = number_batches(raw)
-    batch = tagged.select(*raw.columns, "batch_id")
-    import os
-    exists = os.path.exists(table_path.replace("file:", ""))
-    if exists:
-        from wardflow.operators.upkeep import check_schema
-        check_schema(spark.read.parquet(table_path).schema, batch.schema)
-    batch.write.mode("append").partitionBy().parquet(table_path)
+    history. Numbers go on from the table's last batch; a feed whose schema
+    differs from the table's raises SchemaMismatch and changes nothing."""
+    table = stored_table(spark, table_path)
+    last = 0 if table is None else table.agg(F.max("batch_id")).first()[0] or 0
+    batch = number_batches(raw, after=last).select(*raw.columns, "batch_id")
+    if not append_checked(spark, table_path, batch):
+        raise SchemaMismatch(f"the feed's columns differ from those of {table_path}")
     return load_history(spark.read.parquet(table_path))
 
 

@@ -49,16 +49,17 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite",
     """
     cols = list(partition_cols)
     out = df.hint("rebalance", *cols) if cols else df
-    w = out.write.mode(mode)
+    # An overwrite replaces the whole layer, also partitions that the new rows lack.
+    w = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if cols:
         w = w.partitionBy(*cols)
     w.parquet(path)
 
 
 def write_gold(df: DataFrame, path: str, partition_cols: tuple = ("ward_id",)) -> None:
-    """Replace a gold table, partitioned by ward."""
+    """Replace a whole gold table, partitioned by ward."""
     cols = list(partition_cols)
-    w = (df.hint("rebalance", *cols) if cols else df).write.mode("overwrite")
+    w = (df.hint("rebalance", *cols) if cols else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if cols:
         w = w.partitionBy(*cols)
     w.parquet(path)
