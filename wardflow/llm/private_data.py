@@ -104,7 +104,8 @@ def judged(spans: DataFrame) -> DataFrame:
             .when(kind == "card", card & F.coalesce(F.call_function("luhn_check", _digits(said)), F.lit(False)))
             .when(kind == "phone", digits.between(9, 15)).otherwise(False))
     rows = spans.withColumn("base", base).withColumn("kind", F.when((kind == "card") & ~base & card, "account").otherwise(kind))
-    rows = rows.where("kind is null or base or kind in ('secret', 'account')")
+    # Dropped matches stay as rows without a kind, so that no document is lost with its last match.
+    rows = rows.withColumn("kind", F.when(F.col("base") | F.col("kind").isin("secret", "account"), F.col("kind")))
     secret, before = F.col("kind") == "secret", F.lower("before")
     words = lambda names: F.regexp_like(before, F.lit(rf"(?:{'|'.join(names)})[^\p{{L}}]{{0,8}}$"))
     mixed = F.regexp_like(said, F.lit("[A-Za-z]")) & F.regexp_like(said, F.lit("[0-9].*[0-9].*[0-9]"))
@@ -166,7 +167,7 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     out. Null and empty texts have no spans; repeated rows are searched alike.
     """
     candidates = saved(judged(candidate_spans(docs)), "spans")
-    accepted = candidates.withColumn("taken", F.col("base") | fit_classifier(candidates).accepts())
+    accepted = candidates.withColumn("taken", F.col("kind").isNotNull() & (F.col("base") | fit_classifier(candidates).accepts()))
     row = Window.partitionBy("doc").orderBy("start")
     base_end = F.max(F.when(F.col("base"), F.col("end"))).over(row.rangeBetween(Window.unboundedPreceding, 0))
     base_start = F.min(F.when(F.col("base"), F.col("start"))).over(row.rangeBetween(0, Window.unboundedFollowing))
