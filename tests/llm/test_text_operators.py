@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -151,12 +152,25 @@ def test_elias_fano_selects_every_value():
         assert packed.values().tolist() == list(values) == [packed.select(i) for i in range(len(values))]
 
 
-def test_token_store_round_trip(spark, docs, tmp_path):
+@pytest.fixture(scope="module")
+def vocabulary():
+    path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), token_files.VOCABULARY)
+    if not os.path.exists(path):
+        pytest.skip("TOKENIZER_DIR has no vocabulary")
+    return path
+
+
+def test_words_have_the_ids_of_whole_texts(vocabulary):
+    encoder = token_files.WordEncoder(vocabulary)
+    said = ["", None, " ", "...", "Hi, HI. hi Hi,, (hi.) don't 12,5", "\u00dcn\u00ef. \u0391\u03a3 \u0391\u03a3. \u0130x", "H\u0331a a\u0301 \u0958 \ufb1d", "a\n\tb\u00a0c\r\n", "\u4f60\u597d, \U0001f600"]
+    for texts in (said, said[:1], said[1:2]):
+        found = encoder.encode(pa.array(texts, pa.string()))
+        assert [x.tolist() for x in found] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_token_store_round_trip(spark, docs, tmp_path, vocabulary):
     from tokenizers import Tokenizer
 
-    vocabulary = os.path.join(os.environ.get("TOKENIZER_DIR", ""), token_files.VOCABULARY)
-    if not os.path.exists(vocabulary):
-        pytest.skip("TOKENIZER_DIR has no vocabulary")
     tokenizer, path = Tokenizer.from_file(vocabulary), str(tmp_path / "store")
     token_files.write_tokens(docs, path, vocabulary, block_ids=500)
     found, start = by_id(token_files.read_tokens(spark, path)), 0

@@ -44,10 +44,13 @@ def with_report(df: DataFrame, inputs: Sequence[str], carry: Sequence[str], repo
 
     `compute` gets the input columns of a batch and returns one array for each
     field of the schema string `report`. Carried columns stay in their struct, so
-    their names can't clash with the report's.
+    their names can't clash with the report's. Inputs that are carried too go to
+    Python once.
     """
+    carry = list(carry)
+    others = [c for c in inputs if c not in carry]
     source = df.select(F.struct(*(column(c) for c in carry)).alias("row"),
-                       *(column(c).alias(f"in_{i}") for i, c in enumerate(inputs)))
+                       *(column(c).alias(f"in_{i}") for i, c in enumerate(others)))
     fields = T.StructType.fromDDL(report)
     names = ["row", *fields.names]
     schema = T.StructType([source.schema["row"], *fields.fields])
@@ -55,7 +58,8 @@ def with_report(df: DataFrame, inputs: Sequence[str], carry: Sequence[str], repo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                arrays = compute([batch.column(i + 1) for i in range(len(inputs))])
-                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=names)
+                row = batch.column(0)
+                given = [row.field(carry.index(c)) if c in carry else batch.column(1 + others.index(c)) for c in inputs]
+                yield pa.RecordBatch.from_arrays([row, *compute(given)], names=names)
 
     return source.mapInArrow(run, schema)

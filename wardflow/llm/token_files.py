@@ -11,27 +11,30 @@ find the i-th end without reading those before it.
 from __future__ import annotations
 
 import os
-import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardflow.llm.arrays import pieces
 from wardflow.llm.common import new_folder, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # A block ends with the document that fills it.
 BLOCK_IDS = 1 << 20
-# Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+# Texts of about this size are encoded together.
+PIECE_BYTES = 4 << 20
 SAMPLE_EVERY = 64
+# Latin letters that lower case and normal form leave single letters, with at most one closing mark.
+_LINE_WORDS = 256
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 
 _SCHEMA = ("shard bigint, block bigint, first_id bigint, n_ids bigint, id_bytes int, ids binary, doc_ids array<bigint>, "
            "low_bits int, low binary, high binary, samples binary")
@@ -88,43 +91,75 @@ class EliasFano:
         return out
 
 
-def _parts(word: str) -> tuple[str, ...]:
-    """Parts of a word with the same ids in turn: letters, in lower case as the vocabulary has them, and a closing mark."""
-    body, end = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
-    if not body.isalpha() or "\u03a3" in body:  # a final sigma depends on its neighbours
-        return (word,)
-    return (body.lower(), end) if end else (body.lower(),)
-
-
 class WordEncoder:
-    """Token ids of whole texts, each distinct word encoded once.
+    """Token ids of whole texts, each distinct word of a piece of texts encoded once.
 
-    For vocabularies in lower case whose tokens cross neither white space nor the
-    border of letters and marks: a text's ids are then those of its words in turn.
+    For vocabularies that mark the ends of words. These must be in lower case, with
+    tokens that cross neither white space nor the border of letters and marks: a
+    text's ids are then those of its words in turn. Texts of vocabularies without
+    such marks are encoded as they are.
     """
 
     def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.id_type = np.dtype(f"<u{self.id_bytes}")
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        spoken = [text.replace("\n", " ").split(" ") for text in texts]
-        used = set(chain.from_iterable(spoken))
-        if len(self.known) + len(used) > KNOWN_WORDS:
-            self.known = {}
-        split = {word: _parts(word) for word in used if word not in self.known}
-        new = list({part for parts in split.values() for part in parts if part not in self.known})
-        form = "<%d" + ("H" if self.id_bytes == 2 else "I")
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            self.known[part] = struct.pack(form % len(ids), *ids)
-        self.known.update((word, b"".join(map(self.known.__getitem__, parts))) for word, parts in split.items() if word not in self.known)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, text)), self.id_type) for text in spoken]
+        self.word_end = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if self.word_end:
+            known = self.tokenizer.get_vocab()
+            self.ends_word = np.zeros(max(known.values()) + 1, bool)
+            self.ends_word[[i for token, i in known.items() if token.endswith(self.word_end)]] = True
+            # Plain words are in normal form already, and need only be parted from their closing marks.
+            self.plain = Tokenizer.from_file(vocabulary)
+            self.plain.normalizer = normalizers.Sequence([])
+            self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+                [pre_tokenizers.BertPreTokenizer(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; null has none."""
+        texts = texts.fill_null("")
+        if not self.word_end:
+            ids, sizes = self._ids(self.tokenizer, texts.to_pylist())
+            return np.split(ids, np.cumsum(sizes)[:-1])
+        spoken = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = spoken.flatten().dictionary_encode()
+        ids, sizes = self._word_ids(words.dictionary)
+        which = words.indices.to_numpy()
+        lengths = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], lengths) + np.arange(ends[-1])
+        last = np.cumsum(pc.list_value_length(spoken).to_numpy())
+        return np.split(ids[places], ends[last[:-1]])
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in turn, and how many each word has."""
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        simple = words.filter(pa.array(plain))
+        lines = [" ".join(simple.slice(i, _LINE_WORDS).to_pylist()).lower() for i in range(0, len(simple), _LINE_WORDS)]
+        simple_ids = self._ids(self.plain, lines)[0]
+        # A closing mark counts as a word of its own.
+        spoken = 1 + pc.match_substring_regex(simple, "[.,]$").to_numpy(zero_copy_only=False)
+        ends = np.flatnonzero(self.ends_word[simple_ids])[np.cumsum(spoken) - 1] + 1
+        other_ids, other_sizes = self._ids(self.tokenizer, words.filter(pa.array(~plain)).to_pylist())
+        sizes = np.zeros(len(words), np.int64)
+        sizes[plain] = np.diff(ends, prepend=0)
+        sizes[~plain] = other_sizes
+        ids = np.empty(sizes.sum(), self.id_type)
+        of_plain = np.repeat(plain, sizes)
+        ids[of_plain] = simple_ids
+        ids[~of_plain] = other_ids
+        return ids, sizes
+
+    def _ids(self, tokenizer, texts: list[str]) -> tuple[np.ndarray, list[int]]:
+        """The ids of all texts in turn, and how many each has; few are held as Python numbers at a time."""
+        ids, sizes = [np.zeros(0, self.id_type)], []
+        for i in range(0, len(texts), 64):
+            for found in tokenizer.encode_batch_fast(texts[i:i + 64], add_special_tokens=False):
+                ids.append(np.array(found.ids, self.id_type))
+                sizes.append(len(ids[-1]))
+        return np.concatenate(ids), sizes
 
 
 def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> None:
@@ -148,9 +183,10 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=_NAMES)
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 64):
-                part = batch.slice(at, 64)
-                for name, found in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()])):
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()
+            for at, end in pieces(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), PIECE_BYTES):
+                part = batch.slice(at, end - at)
+                for name, found in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     ids.append(np.append(found, found.dtype.type(end_id)))
                     names.append(name)
                     held += len(ids[-1])
