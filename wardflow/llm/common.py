@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 
 from wardflow.session import shared_dir
 
+BATCH_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One Parquet table of a tables folder."""
@@ -33,6 +35,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Ends the session's Arrow batches at BATCH_BYTES, so that long texts take no more memory than short ones."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def column(name: str) -> Column:
     """A top-level column, whatever characters its name holds."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -47,6 +54,7 @@ def with_report(df: DataFrame, inputs: Sequence[str], carry: Sequence[str], repo
     their names can't clash with the report's. Inputs that are carried too go to
     Python once.
     """
+    bound_batches(df.sparkSession)
     carry = list(carry)
     others = [c for c in inputs if c not in carry]
     source = df.select(F.struct(*(column(c) for c in carry)).alias("row"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.llm.arrays import pieces
-from wardflow.llm.common import new_folder, read_table
+from wardflow.llm.common import bound_batches, new_folder, read_table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -112,7 +112,7 @@ class WordEncoder:
             self.ends_word = np.zeros(max(known.values()) + 1, bool)
             self.ends_word[[i for token, i in known.items() if token.endswith(self.word_end)]] = True
             # Plain words are in normal form already, and need only be parted from their closing marks.
-            self.plain = Tokenizer.from_file(vocabulary)
+            self.plain = Tokenizer(self.tokenizer.model)
             self.plain.normalizer = normalizers.Sequence([])
             self.plain.pre_tokenizer = pre_tokenizers.Sequence(
                 [pre_tokenizers.BertPreTokenizer(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -198,6 +198,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, end_id: int = END_
 
     big, small, raw = pa.int64(), pa.int32(), pa.binary()
     types = (big, big, big, big, small, raw, pa.list_(big), small, raw, raw, raw)
+    bound_batches(docs.sparkSession)
     ordered = docs.select("doc_id", "text").repartitionByRange(F.col("doc_id").asc_nulls_first())
     ordered = ordered.sortWithinPartitions(F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))
     ordered.mapInArrow(blocks, _SCHEMA).write.option("compression", "zstd").parquet(path)
