@@ -30,7 +30,7 @@ END_ID = 1
 # A block ends with the document that fills it.
 BLOCK_IDS = 1 << 20
 # Texts of about this size are encoded together.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 SAMPLE_EVERY = 64
 # Latin letters that lower case and normal form leave single letters, with at most one closing mark.
 _LINE_WORDS = 256
@@ -103,6 +103,7 @@ class WordEncoder:
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.id_bytes = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.id_type = np.dtype(f"<u{self.id_bytes}")
