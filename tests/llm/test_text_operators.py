@@ -238,6 +238,17 @@ def test_each_participant_is_the_assistant_once(spark):
     assert views[1, "bob"][1] == ["<|end|>"]
 
 
+def test_crowded_turns_come_in_slices_without_losing_messages(spark):
+    # Made-up messages: 400 different texts claim one turn, and 50 have no dialogue.
+    turns = [(1, 0, "ann", f"text {i}") for i in range(400)] * 2 + [(None, 0, "bob", f"lost {i}") for i in range(50)] + [(2, 0, "ann", "Hi")]
+    rows = dialogues.rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), part_messages=100).collect()
+    crowded = [r["n_turns"] for r in rows if r["conv_id"] == 1]
+    assert sum(crowded) == 400 and len(crowded) >= 3 and max(crowded) < 200
+    assert [r["n_turns"] for r in rows if r["conv_id"] is None] == [1] * 50
+    assert [(r["part"], r["slice"]) for r in rows if r["conv_id"] == 2] == [(0, 0)]
+
+
 def test_quality_model_separates_held_out_documents(spark, docs):
     good = [(i, prose(80, i), 500, 1) for i in range(150)]
     bad = [(i, "!! ".join(prose(80, i).upper().split()), 500, 0) for i in range(150, 300)]

@@ -16,12 +16,14 @@ SYSTEM = "system"
 NOBODY = "unknown"
 # A long dialogue is cut where the turn number passes a multiple of this.
 PART_TURNS = 64
+# A part with about this many different messages, which only repeated turn numbers can give, is cut further.
+PART_MESSAGES = 1024
 
 
-def rotate_perspectives(turns: DataFrame) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
     """One row for each dialogue part and each participant who speaks in it.
 
-    `turns` has conv_id, turn, role (the speaker) and text. Returns conv_id, part,
+    `turns` has conv_id, turn, role (the speaker) and text. Returns conv_id, part, slice,
     participant, n_turns, `text`, the whole part in the form
     `<|assistant|>\\n...<|end|>\\n` or `<|user:NAME|>\\n...<|end|>\\n`, and `trained`:
     start and end characters of what the participant says, end marks included.
@@ -29,14 +31,21 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     System messages belong to every view and have none of their own; a dialogue of
     them alone gives no rows. A null speaker is the participant `unknown`; a null
     text is empty. Repeated rows count once; different texts of the same turn follow
-    in the order of speaker and text. Messages without a turn have parts of their
-    own, numbered below zero. `<|` within a text or name is written `< |`, so that
+    in the order of speaker and text. A message without a turn or a dialogue is a
+    part of its own, numbered below zero. Where many different texts claim the same
+    turns, a part comes in slices of about `part_messages`, else it is slice 0. `<|` within a text or name is written `< |`, so that
     nothing said can pass for a mark.
     """
     clean = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
-    part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), -1 - F.pmod(F.xxhash64("role", "text"), F.lit(1024)))
+    mark_of = F.xxhash64("turn", "role", "text")
+    part = F.when(F.col("conv_id").isNotNull() & F.col("turn").isNotNull(), F.floor(F.col("turn") / PART_TURNS)).otherwise(
+        -1 - F.shiftrightunsigned(mark_of, 1))
+    turns = turns.select("conv_id", "turn", "role", "text", part.alias("part"))
+    crowded = (turns.where("conv_id is not null and turn is not null").groupBy("conv_id", "part").agg(F.approx_count_distinct(mark_of).alias("messages"))
+               .where(F.col("messages") > part_messages).select("conv_id", "part", F.ceil(F.col("messages") / part_messages).alias("slices")))
+    turns = turns.join(crowded, ["conv_id", "part"], "left").withColumn("slice", F.pmod(mark_of, F.coalesce("slices", F.lit(1))).cast("int"))
     said = F.struct("turn", clean(F.coalesce("role", F.lit(NOBODY))).alias("speaker"), clean(F.coalesce("text", F.lit(""))).alias("text"))
-    parts = turns.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_set(said)).alias("said"))
+    parts = turns.groupBy("conv_id", "part", "slice").agg(F.sort_array(F.collect_set(said)).alias("said"))
     speakers = F.array_distinct(F.filter(F.transform("said", lambda x: x["speaker"]), lambda x: x != SYSTEM))
     views = parts.withColumn("participant", F.explode(speakers))
 
@@ -56,7 +65,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         return F.struct((end + 1).alias("at"), F.when(x["own"], F.concat(state["spans"], own)).otherwise(state["spans"]).alias("spans"))
 
     text = F.array_join(F.transform("shown", lambda x: F.concat(x["mark"], x["body"], F.lit("\n"))), "")
-    return views.select("conv_id", "part", "participant", F.size("said").alias("n_turns"), text.alias("text"),
+    return views.select("conv_id", "part", "slice", "participant", F.size("said").alias("n_turns"), text.alias("text"),
                         F.aggregate("shown", start, add, lambda s: s["spans"]).alias("trained"))
 
 
