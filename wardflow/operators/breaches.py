@@ -112,8 +112,9 @@ def detect_breaches(hourly: DataFrame, as_of: datetime, lookback_hours: int = 2,
 
 def upsert_breaches(breaches: DataFrame, detected: DataFrame, as_of: datetime) -> DataFrame:
     """Open or update breaches from a detection run: a ward with an active
-    breach has its hours, peak and current percent overwritten; any other
-    detected ward opens a breach starting at as_of. Resolved rows are kept."""
+    breach gets the current percent, and the longer run and higher peak of the
+    two, as a detection sees only its look-back; any other detected ward opens
+    a breach starting at as_of. Resolved rows are kept."""
     active = breaches.where(F.col("status") == "active")
     others = breaches.where(F.col("status") != "active")
     d = detected.select(
@@ -130,8 +131,8 @@ def upsert_breaches(breaches: DataFrame, detected: DataFrame, as_of: datetime) -
         F.coalesce("ward_name", "_d_name").alias("ward_name"),
         new_start.alias("breach_start_time"),
         F.col("breach_end_time"),
-        F.coalesce("_d_hours", "consecutive_hours").alias("consecutive_hours"),
-        F.coalesce("_d_peak", "peak_occupancy_percent").alias("peak_occupancy_percent"),
+        F.greatest("_d_hours", "consecutive_hours").alias("consecutive_hours"),
+        F.greatest("_d_peak", "peak_occupancy_percent").alias("peak_occupancy_percent"),
         F.coalesce("_d_cur", "current_occupancy_percent").alias("current_occupancy_percent"),
         F.lit("active").alias("status"),
         F.col("resolved_at"),

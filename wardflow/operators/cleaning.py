@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.timeparse import parse_event_ts
 from wardflow.schemas import BRONZE_COLUMNS, REJECTED_COLUMNS, SILVER_COLUMNS
-from wardflow.settings import ADMIT, DEFAULT_SETTINGS, Settings
+from wardflow.settings import ADMIT, DEFAULT_SETTINGS, DISCHARGE, Settings
 
 
 def name_key(name) -> Column:
@@ -159,6 +159,17 @@ def union_events(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def event_features(raw: DataFrame) -> DataFrame:
+    """Raw events as an analysis table: short names, parsed time, date and hour,
+    and marks of admissions and discharges. Nothing is cleaned or left out."""
+    is_type = lambda t: F.coalesce(F.col("event_type") == t, F.lit(False))
+    return raw.select(
+        "message_id", F.col("event_type").alias("event"), F.col("ward_name").alias("ward"), "patient_id",
+        parse_event_ts("timestamp").alias("event_time"), is_type(ADMIT).alias("is_admission"), is_type(DISCHARGE).alias("is_discharge"),
+    ).select("message_id", "event", "ward", "patient_id", "event_time", F.to_date("event_time").alias("event_date"),
+             F.hour("event_time").alias("event_hour"), "is_admission", "is_discharge")
+
+
 def coerce_timestamps(df: DataFrame) -> DataFrame:
     """Parse every text column whose name contains 'time' or 'date' or ends in
     '_at' as a timestamp; values that do not parse become null."""

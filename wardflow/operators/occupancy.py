@@ -116,6 +116,13 @@ def current_occupancy(silver: DataFrame, wards: DataFrame) -> DataFrame:
     )
 
 
+def latest_occupancy(hourly: DataFrame) -> DataFrame:
+    """Each ward's last hourly row: its current occupancy without another read of the events."""
+    held = ["ward_name", "occupied_beds", "total_beds", "occupancy_percent", "status"]
+    last = hourly.groupBy("ward_id").agg(F.max_by(F.struct(*held), "snapshot_hour").alias("_last"))
+    return last.select("ward_id", *[F.col(f"_last.{c}").alias(c) for c in held])
+
+
 def ward_utilization(silver: DataFrame, wards: DataFrame) -> DataFrame:
     """Per ward in the dimension: type, capacity, admits, discharges, net
     occupancy clamped to capacity and its percent, over all cleaned events

@@ -133,7 +133,7 @@ def extract_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row dashboard payload: wards, breaches, latest anomalies and alerts."""
-    L = Layers(spark, tables_dir).materialize("silver", "hourly")
+    L = Layers(spark, tables_dir).materialize("hourly")
     alerts = serving.threshold_alerts(L.current_table, L.as_of)
     return feeds.dashboard_summary(L.current_table, L.episodes, L.zscores, alerts)
 

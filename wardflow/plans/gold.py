@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators import baseline, occupancy, quality, reports
+from wardflow.operators import baseline, cleaning, occupancy, quality, reports, stays
 from wardflow.plans.layers import Layers
 from wardflow.sources.tables import load_wards
 
@@ -29,6 +29,22 @@ def hourly_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Layers(spark, tables_dir).hourly
 
 
+def event_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw events with short names, parsed time, and marks of admissions and discharges."""
+    return cleaning.event_features(Layers(spark, tables_dir).raw)
+
+
+def patient_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient stay from admission to discharge, with its wards, transfers and length."""
+    L = Layers(spark, tables_dir)
+    return stays.patient_stays(L.bronze, L.table("opening_census"), L.s)
+
+
+def patient_flow_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ward: length of stay beside the configured one, stays per bed and readmissions."""
+    return stays.patient_flow_kpis(patient_stays(spark, tables_dir), Layers(spark, tables_dir).table("wards"))
+
+
 def current_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupancy per ward over all history."""
     return Layers(spark, tables_dir).current

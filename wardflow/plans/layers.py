@@ -111,5 +111,5 @@ class Layers:
     def current_table(self) -> DataFrame:
         """The serving current-occupancy table (every ward, trend included)."""
         from wardflow.operators.serving import current_table
-        return current_table(self.current, self.wards, baseline.current_trend(self.rolling),
+        return current_table(occupancy.latest_occupancy(self.hourly), self.wards, baseline.current_trend(self.rolling),
                              self.as_of)
