@@ -212,11 +212,13 @@ def test_top_inner_products_equal_brute_force(spark):
 
 def test_private_data_rules_and_places(spark):
     text = 'é😀 a.b@c-d.org, +49 (0) 123 456-78; 1.2.3.4; 999.1.1.1; 4111 1111 1111 1111; token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" end'
-    docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "1" * 60_000 + "a" * 60_000), (5, "only 12 34 and 999.1.1.1")], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "1" * 60_000 + "a" * 60_000), (5, "only 12 34 and 999.1.1.1"),
+                                  (6, "10.0.0.1, 127.0.0.1, 192.168.0.5, 0.0.0.0, 010.000.00.001, 256.0.0.1")], "doc_id bigint, text string")
     found = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in private_data.find_private_data(docs).collect()}
     spoken = [(k, text[a:b]) for k, a, b in found.pop(1)]
     assert spoken[:4] == [("email", "a.b@c-d.org"), ("phone", "+49 (0) 123 456-78"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111")]
     assert found[2] == found[3] == found[5] == []
+    assert found[6] == [("ip", 0, 8), ("ip", 10, 19), ("ip", 21, 32), ("ip", 34, 41), ("ip", 43, 57)]
 
 
 def test_labelers_are_weighed_by_their_agreement():

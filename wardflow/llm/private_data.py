@@ -35,7 +35,7 @@ PATTERNS = {
 }
 # A character that every match has; texts without it aren't searched.
 _NEEDED = {"email": "@", "phone": "+"}
-_BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # Words that name a credential, or a number that identifies someone, in English, German, French and Spanish.
 CREDENTIAL_WORDS = ("token", "key", "secret", "password", "passwd", "passwort", "pwd", "bearer", "credential", "contraseña", "clave")
