@@ -251,6 +251,24 @@ def test_crowded_turns_come_in_slices_without_losing_messages(spark):
     assert [(r["part"], r["slice"]) for r in rows if r["conv_id"] == 2] == [(0, 0)]
 
 
+def test_later_parts_keep_system_messages_participants_and_order(spark):
+    # Made-up messages: cat speaks once, and 300 questions with their answers follow in crowded turns.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "cat", "Hi"), (1, 70, "ann", "Still here?"), (1, 71, "system", "Be brief."), (1, 130, "bob", "Yes"), (1, None, "ann", "When?")]
+    turns += [(2, 0, "system", "Answer.")] + [(2, 1 + i // 10, who, f"{i:03} {who}") for i in range(300) for who in ("ann", "bob")]
+    rows = dialogues.rotate_perspectives(
+        spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), part_messages=100).collect()
+    views = {(r["part"], r["participant"]): r for r in rows if r["conv_id"] == 1 and r["part"] >= 0}
+    assert views.keys() == {(p, who) for p in range(3) for who in ("ann", "bob", "cat")}
+    assert views[2, "cat"]["text"] == "<|system|>\nBe kind.<|end|>\n<|system|>\nBe brief.<|end|>\n<|user:bob|>\nYes<|end|>\n" and views[2, "cat"]["trained"] == []
+    assert "Be brief." not in views[0, "ann"]["text"]
+    unplaced = [r for r in rows if r["conv_id"] == 1 and r["part"] < 0]
+    assert len(unplaced) == 3 and all("Be kind." in r["text"] and "When?" in r["text"] for r in unplaced)
+    slices = sorted((r["slice"], r["text"]) for r in rows if r["conv_id"] == 2 and r["participant"] == "ann")
+    assert [s for s, _ in slices] == list(range(7)) and all(t.startswith("<|system|>\nAnswer.<|end|>\n") for _, t in slices)
+    said = [line for _, t in slices for line in re.findall(r"\d{3} \w+", t)]
+    assert said == [f"{i:03} {who}" for ten in range(0, 300, 10) for who in ("ann", "bob") for i in range(ten, ten + 10)]
+
+
 def test_quality_model_separates_held_out_documents(spark, docs):
     good = [(i, prose(80, i), 500, 1) for i in range(150)]
     bad = [(i, "!! ".join(prose(80, i).upper().split()), 500, 0) for i in range(150, 300)]

@@ -7,10 +7,10 @@ those parts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardflow.llm.common import read_table
+from wardflow.llm.common import read_table, saved
 
 SYSTEM = "system"
 NOBODY = "unknown"
@@ -20,34 +20,63 @@ PART_TURNS = 64
 PART_MESSAGES = 1024
 
 
+def _slices(messages: DataFrame, part_messages: int) -> DataFrame:
+    """The different messages of crowded parts, each with its slice: a range of `part_messages` in the order of the part.
+
+    No task sees a whole part: messages are sorted across tasks, and counts of what earlier tasks hold give each its place.
+    """
+    keys = ["dialogue", "part"]
+    placed = saved(messages.distinct().orderBy(*keys, "said").withColumn("at", F.monotonically_increasing_id()), "crowded")
+    placed = placed.withColumn("task", F.shiftright("at", 33))
+    earlier = Window.partitionBy(*keys).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = placed.groupBy(*keys, "task").agg(F.min("at").alias("first"), F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    place = F.col("at") - F.col("first") + F.col("before")
+    return placed.join(runs, [*keys, "task"]).select(*keys, "said", F.floor(place / part_messages).cast("int").alias("slice"))
+
+
 def rotate_perspectives(turns: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """One row for each dialogue part and each participant who speaks in it.
+    """One row for each dialogue part and each participant of the dialogue.
 
     `turns` has conv_id, turn, role (the speaker) and text. Returns conv_id, part, slice,
-    participant, n_turns, `text`, the whole part in the form
+    participant, n_turns (the messages shown), `text`, the whole part in the form
     `<|assistant|>\\n...<|end|>\\n` or `<|user:NAME|>\\n...<|end|>\\n`, and `trained`:
-    start and end characters of what the participant says, end marks included.
-
-    System messages belong to every view and have none of their own; a dialogue of
-    them alone gives no rows. A null speaker is the participant `unknown`; a null
-    text is empty. Repeated rows count once; different texts of the same turn follow
-    in the order of speaker and text. A message without a turn or a dialogue is a
-    part of its own, numbered below zero. Where many different texts claim the same
-    turns, a part comes in slices of about `part_messages`, else it is slice 0. `<|` within a text or name is written `< |`, so that
-    nothing said can pass for a mark.
+    start and end characters of what the participant says, end marks included. Who is
+    silent in a part has a view of it with nothing trained.
+
+    System messages belong to every view and have none of their own: each part begins
+    with those of the parts before it. A dialogue of them alone gives no rows. A null
+    speaker is the participant `unknown`; a null text is empty. Repeated rows count once;
+    different texts of the same turn follow in the order of speaker and text. A message
+    without a turn or a dialogue is a part of its own, numbered below zero; without a
+    turn it has all system messages of its dialogue, and a system message without one
+    begins all parts. Where many different texts claim the same turns, a part comes in
+    slices of `part_messages` that follow each other, else it is slice 0. `<|` within a
+    text or name is written `< |`, so that nothing said can pass for a mark.
     """
     clean = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
-    mark_of = F.xxhash64("turn", "role", "text")
-    part = F.when(F.col("conv_id").isNotNull() & F.col("turn").isNotNull(), F.floor(F.col("turn") / PART_TURNS)).otherwise(
-        -1 - F.shiftrightunsigned(mark_of, 1))
-    turns = turns.select("conv_id", "turn", "role", "text", part.alias("part"))
-    crowded = (turns.where("conv_id is not null and turn is not null").groupBy("conv_id", "part").agg(F.approx_count_distinct(mark_of).alias("messages"))
-               .where(F.col("messages") > part_messages).select("conv_id", "part", F.ceil(F.col("messages") / part_messages).alias("slices")))
-    turns = turns.join(crowded, ["conv_id", "part"], "left").withColumn("slice", F.pmod(mark_of, F.coalesce("slices", F.lit(1))).cast("int"))
     said = F.struct("turn", clean(F.coalesce("role", F.lit(NOBODY))).alias("speaker"), clean(F.coalesce("text", F.lit(""))).alias("text"))
-    parts = turns.groupBy("conv_id", "part", "slice").agg(F.sort_array(F.collect_set(said)).alias("said"))
-    speakers = F.array_distinct(F.filter(F.transform("said", lambda x: x["speaker"]), lambda x: x != SYSTEM))
-    views = parts.withColumn("participant", F.explode(speakers))
+    part = F.when(F.col("conv_id").isNotNull() & F.col("turn").isNotNull(), F.floor(F.col("turn") / PART_TURNS)).otherwise(
+        -1 - F.shiftrightunsigned(F.xxhash64("turn", "role", "text"), 1))
+    messages = turns.select("conv_id", part.alias("part"), said.alias("said"))
+    # What has no dialogue is one by itself.
+    messages = messages.select(F.struct("conv_id", F.when(F.col("conv_id").isNull(), F.col("part")).alias("alone")).alias("dialogue"), "part", "said")
+    crowded = (messages.where("dialogue.conv_id is not null and said.turn is not null").groupBy("dialogue", "part")
+               .agg(F.approx_count_distinct(F.xxhash64("said")).alias("messages")).where(F.col("messages") > part_messages).select("dialogue", "part"))
+    messages = (messages.join(crowded, ["dialogue", "part"], "left_anti").withColumn("slice", F.lit(0))
+                .unionByName(_slices(messages.join(crowded, ["dialogue", "part"], "left_semi"), part_messages)))
+
+    is_system, unplaced = F.col("said.speaker") == SYSTEM, F.col("said.turn").isNull()
+    own = messages.where(~(is_system & unplaced))
+    keys = own.select("dialogue", "part", "slice", unplaced.alias("unplaced")).distinct()
+    system = messages.where(is_system).select("dialogue", F.struct("part", "slice").alias("from"), "said").distinct()
+    carried = keys.join(system, "dialogue").where(F.col("unplaced") | unplaced | (F.col("from") < F.struct("part", "slice")))
+    people = messages.where(~is_system).groupBy("dialogue").agg(F.collect_set("said.speaker").alias("people"))
+    nobody, nothing = F.lit(None).cast("array<string>").alias("people"), F.lit(None).cast(messages.schema["said"].dataType).alias("said")
+    # Parts get the dialogue's participants as a row of their own, so that texts are dealt by part and never by dialogue.
+    rows = (own.select("dialogue", "part", "slice", "said", nobody).unionByName(carried.select("dialogue", "part", "slice", "said", nobody))
+            .unionByName(keys.join(people, "dialogue").select("dialogue", "part", "slice", nothing, "people")))
+    parts = rows.groupBy("dialogue", "part", "slice").agg(F.sort_array(F.collect_set("said")).alias("said"), F.first("people", ignorenulls=True).alias("people"))
+    views = parts.select("dialogue.conv_id", "part", "slice", "said", F.explode("people").alias("participant"))
 
     def mark(x):
         return (F.when(x["speaker"] == F.col("participant"), "<|assistant|>\n").when(x["speaker"] == SYSTEM, "<|system|>\n")
