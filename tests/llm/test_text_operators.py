@@ -210,6 +210,19 @@ def test_top_inner_products_equal_brute_force(spark):
     assert neighbours.top_inner_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_rows_with_the_id_of_a_query_hide_no_neighbours(spark):
+    # The query's id stands on 30 vectors around its own; the others lie in cells further off.
+    rng = np.random.default_rng(4)
+    near = [(0, [float(x) for x in 4 + rng.normal(size=3) / 50]) for _ in range(30)]
+    vectors = near + [(i, [float(x) for x in rng.normal(size=3)]) for i in range(1, 60)]
+    df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>").where("vec_id > 0")
+    df = df.union(spark.createDataFrame(near, df.schema))
+    whole = [(i, np.floor(256 * np.array(v)).astype(int)) for i, v in vectors]
+    is_query = F.col("embedding")[0] == near[0][1][0]
+    found = [(r["vec_id"], r["score"]) for r in neighbours.top_inner_products(df, is_query, pivots=16).orderBy("rank").collect()]
+    assert found == sorted(((i, int(v @ whole[0][1])) for i, v in whole if i), key=lambda x: (-x[1], x[0]))[:5]
+
+
 def test_private_data_rules_and_places(spark):
     text = 'é😀 a.b@c-d.org, +49 (0) 123 456-78; 1.2.3.4; 999.1.1.1; 4111 1111 1111 1111; token = "04dbebab91ab85687d33eeaaf9ac699e1188f962" end'
     docs = spark.createDataFrame([(1, text), (2, None), (3, ""), (4, "1" * 60_000 + "a" * 60_000), (5, "only 12 34 and 999.1.1.1"),

@@ -94,28 +94,31 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
         return [pa.array(cell.astype(np.int32)), pa.array(away[np.arange(len(away)), cell])]
 
     cells = saved(with_report(rows, ["vector"], ["vec_id", "vector"], "cell int, away double", placed).select("row.*", "cell", "away"), "cells")
-    # A summary for each cell: rows, range of distances to the pivot, and the least ones.
-    nearest = (cells.select("cell", "away", F.row_number().over(Window.partitionBy("cell").orderBy("away")).alias("n")).where(F.col("n") <= top + 1)
-               .groupBy("cell").agg(F.sort_array(F.collect_list("away")).alias("least")))
+    # A summary for each cell: rows, range of distances to the pivot, and the least ones of different ids.
+    nearest = (cells.groupBy("cell", "vec_id").agg(F.min("away").alias("away"))
+               .withColumn("n", F.row_number().over(Window.partitionBy("cell").orderBy("away", "vec_id"))).where(F.col("n") <= top + 1)
+               .groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("away", "vec_id"))).alias("least")))
     found = cells.groupBy("cell").agg(F.count("*").alias("rows"), F.min("away").alias("low"), F.max("away").alias("high")).join(nearest, "cell").collect()
     low, high, parts = np.full(pivots, np.inf), np.full(pivots, -np.inf), np.ones(pivots, np.int64)
-    least = np.full((pivots, top + 1), np.inf)
+    least, least_ids = np.full((pivots, top + 1), np.inf), np.zeros((pivots, top + 1), np.int64)
     for r in found:
         low[r["cell"]], high[r["cell"]], parts[r["cell"]] = r["low"], r["high"], -(-r["rows"] // TILE_VECTORS)
-        least[r["cell"], :len(r["least"])] = r["least"]
+        for i, (distance, name) in enumerate(r["least"]):
+            least[r["cell"], i], least_ids[r["cell"], i] = distance, name
     used = len(centres)
     slack = 1e-6 * (1 + np.sqrt(reach))
 
     def routed(columns: list[pa.Array]) -> list[pa.Array]:
         away = distances(columns[0].to_pylist(), query=True)
-        # The distance within which top + 1 vectors lie for sure, so that one may be the query itself.
-        bound = np.sort((away[:, :, None] + least[None, :used]).reshape(len(away), -1), 1)[:, top] + slack
+        # The distance within which `top` vectors with other ids than the query's lie for sure.
+        own = columns[1].to_numpy()[:, None, None] == least_ids[None, :used]
+        bound = np.sort(np.where(own, np.inf, away[:, :, None] + least[None, :used]).reshape(len(away), -1), 1)[:, top - 1] + slack
         needed = (away - bound[:, None] <= high[:used]) & (away + bound[:, None] >= low[:used])
         return [pa.array([np.flatnonzero(x).tolist() for x in needed], pa.list_(pa.int32()))]
 
     chunks = 1 + n_queries // TILE_QUERIES
     tiles = F.element_at(F.array(*(F.lit(int(n)) for n in parts)), F.col("cell") + 1)
-    queries = with_report(rows.where("is_query").select("vec_id", "vector").distinct(), ["vector"], ["vec_id", "vector"], "cells array<int>", routed)
+    queries = with_report(rows.where("is_query").select("vec_id", "vector").distinct(), ["vector", "vec_id"], ["vec_id", "vector"], "cells array<int>", routed)
     queries = (queries.select("row.*", F.explode("cells").alias("cell")).withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks)))
                .withColumn("part", F.explode(F.sequence(F.lit(0), tiles - 1))))
     data = (cells.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id", "vector"), tiles).cast("int").alias("part"))
