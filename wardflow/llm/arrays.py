@@ -65,10 +65,11 @@ def pieces(offsets: np.ndarray, limit: int = PIECE_BYTES) -> Iterator[tuple[int,
 
 
 def word_table(separators: bytes, lower: bool) -> np.ndarray:
-    """What each byte counts as: 0 for separators, A-Z as a-z if `lower`."""
+    """What each byte counts as: 0 for separators, A-Z as a-z if `lower`; NUL has the number of a separator, which is free."""
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
+    table[0] = separators[0]
     table[list(separators)] = 0
     return table
 
