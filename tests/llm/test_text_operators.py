@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from wardflow.llm import contamination, dialogues, mixing, neighbours, phrases, private_data, quality, repeats, simhash, token_files
+from wardflow.llm import contamination, dialogues, mixing, neighbours, phrases, private_data, quality, repeats, shards, simhash, token_files
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, hits string, fingerprint int"
 
@@ -122,6 +122,18 @@ def test_repeated_phrases_equal_brute_force(spark, docs):
         assert (row["n_words"], row["n_removed"], row["kept"]) == (len(gone), sum(gone), left)
 
 
+def test_identical_rows_are_spread_and_all_come_back(spark):
+    same, other = prose(300, 7), prose(300, 8)
+    rows = [(5, same)] * 3000 + [(None, other)] * 2 + [(6, f"{prose(60, 9)} {same[:400]}"), (7, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    dealt = [r["n"] for r in shards.sharded(docs).groupBy("shard").agg(F.count("*").alias("n")).collect()]
+    assert len(dealt) > 1 and max(dealt) < 100
+    left = Counter((r["doc_id"], r["n_removed"]) for r in repeats.remove_repeated_bytes(docs).collect())
+    assert left == {(5, len(same)): 3000, (None, len(other)): 2, (6, 400): 1, (7, 0): 1}
+    left = Counter((r["doc_id"], r["n_removed"] > 0) for r in phrases.remove_repeated_phrases(docs).collect())
+    assert left == {(5, False): 3000, (None, False): 2, (6, True): 1, (7, False): 1}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_hits_equal_brute_force(spark, docs, texts, block_bytes):
     items = [(1, texts[9]), (2, "TWO, words!"), (3, None), (4, "..."), (None, texts[5][:400]), (1, "one"), (10, texts[8])]

@@ -74,7 +74,10 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
 
     known = vectors.where("vec_id is not null and embedding is not null").withColumn("is_query", F.coalesce(is_query, F.lit(False)))
     rows = with_report(known, ["embedding"], ["vec_id", "is_query"], "vector binary, norm double, width bigint", packed)
-    rows = saved(rows.where("vector is not null").select("row.*", "vector", "norm", "width"), "vectors")
+    # Identical rows are one with a count; no query has more than `top` of them among its results.
+    rows = (rows.where("vector is not null").groupBy("row.vec_id", "vector", "norm", "width")
+            .agg(F.max("row.is_query").alias("is_query"), F.least(F.count("*"), F.lit(top)).cast("int").alias("copies")))
+    rows = saved(rows, "vectors")
     size = rows.agg(F.max("norm"), F.max("width"), F.count_if("is_query")).first()
     reach, width, n_queries = size[0] or 0.0, int(size[1] or 0), size[2]
     chosen = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots).select("vector").collect()
@@ -93,12 +96,12 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
         cell = away.argmin(1)
         return [pa.array(cell.astype(np.int32)), pa.array(away[np.arange(len(away)), cell])]
 
-    cells = saved(with_report(rows, ["vector"], ["vec_id", "vector"], "cell int, away double", placed).select("row.*", "cell", "away"), "cells")
+    cells = saved(with_report(rows, ["vector"], ["vec_id", "vector", "copies"], "cell int, away double", placed).select("row.*", "cell", "away"), "cells")
     # A summary for each cell: rows, range of distances to the pivot, and the least ones of different ids.
     nearest = (cells.groupBy("cell", "vec_id").agg(F.min("away").alias("away"))
                .withColumn("n", F.row_number().over(Window.partitionBy("cell").orderBy("away", "vec_id"))).where(F.col("n") <= top + 1)
                .groupBy("cell").agg(F.sort_array(F.collect_list(F.struct("away", "vec_id"))).alias("least")))
-    found = cells.groupBy("cell").agg(F.count("*").alias("rows"), F.min("away").alias("low"), F.max("away").alias("high")).join(nearest, "cell").collect()
+    found = cells.groupBy("cell").agg(F.sum("copies").alias("rows"), F.min("away").alias("low"), F.max("away").alias("high")).join(nearest, "cell").collect()
     low, high, parts = np.full(pivots, np.inf), np.full(pivots, -np.inf), np.ones(pivots, np.int64)
     least, least_ids = np.full((pivots, top + 1), np.inf), np.zeros((pivots, top + 1), np.int64)
     for r in found:
@@ -118,10 +121,11 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
 
     chunks = 1 + n_queries // TILE_QUERIES
     tiles = F.element_at(F.array(*(F.lit(int(n)) for n in parts)), F.col("cell") + 1)
-    queries = with_report(rows.where("is_query").select("vec_id", "vector").distinct(), ["vector", "vec_id"], ["vec_id", "vector"], "cells array<int>", routed)
+    queries = with_report(rows.where("is_query"), ["vector", "vec_id"], ["vec_id", "vector"], "cells array<int>", routed)
     queries = (queries.select("row.*", F.explode("cells").alias("cell")).withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks)))
                .withColumn("part", F.explode(F.sequence(F.lit(0), tiles - 1))))
-    data = (cells.select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id", "vector"), tiles).cast("int").alias("part"))
+    data = (cells.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+            .select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id", "vector"), tiles).cast("int").alias("part"))
             .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint")))))
 
     def solved(asked: pa.Table, held: pa.Table) -> pa.Table:

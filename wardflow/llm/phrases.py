@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
 from wardflow.llm.common import read_table
-from wardflow.llm.shards import Anchors, codes_of, each_shard, each_shard_with, find, ids, parts, sharded, summed, table
+from wardflow.llm.shards import Anchors, codes_of, each_shard, each_shard_with, expanded, find, ids, parts, sharded, summed, table
 
 WINDOW = 13
 GRAM = 4
@@ -117,7 +117,7 @@ def _located(docs: pa.Table, known: pa.Table) -> pa.Table:
             n_removed.append(len(words) - len(left))
             kept.append(b" ".join(left).decode())
     return pa.table({"doc_id": docs["doc_id"].cast(pa.int64()), "n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
-                     "kept": pa.array(kept, pa.string())})
+                     "kept": pa.array(kept, pa.string()), "copies": docs["copies"]})
 
 
 def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
@@ -135,7 +135,7 @@ def remove_repeated_phrases(docs: DataFrame) -> DataFrame:
     windows = (each_shard_with(shards, anchors, _shard_windows, "code bigint, shard bigint, low bigint, several bigint")
                .withColumn("here", (F.col("low") == F.min("low").over(same)).cast("bigint"))
                .where("here = 0 or several > 0").select("shard", "code", "here"))
-    return each_shard_with(shards, windows, _located, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    return expanded(each_shard_with(shards, windows, _located, "doc_id bigint, n_words bigint, n_removed bigint, kept string, copies int"))
 
 
 def document_repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:

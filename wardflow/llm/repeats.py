@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
 from wardflow.llm.common import read_table
-from wardflow.llm.shards import Anchors, codes_of, each_shard, each_shard_with, find, parts, sharded, summed, table
+from wardflow.llm.shards import Anchors, codes_of, each_shard, each_shard_with, expanded, find, parts, sharded, summed, table
 
 LENGTH = 200
 GRAM = LENGTH // 2
@@ -64,7 +64,7 @@ def _context_ranks(docs: pa.Table, known: pa.Table) -> pa.Table:
 def _window_ranks(docs: pa.Table, known: pa.Table) -> pa.Table:
     """All windows of the contexts that this shard speaks for, each context once."""
     leads = np.sort(codes_of(known, "code")[known["state"].to_numpy() & LEADS > 0])
-    done = np.zeros(len(leads), bool)
+    done = np.zeros(len(leads) + 1, bool)  # the last is for contexts of other shards
     found = [np.zeros(0, np.uint64)]
     for *_, anchors in _anchors(docs):
         which = find(anchors.contexts(LENGTH), leads)
@@ -100,7 +100,7 @@ def _without(docs: pa.Table, known: pa.Table) -> pa.Table:
             n_spans.append(int(own[:1].sum() + (own[1:] & ~own[:-1]).sum()))
             kept.append(data[lo:hi][~own].tobytes())
     return pa.table({"doc_id": docs["doc_id"].cast(pa.int64()), "n_bytes": pa.array(n_bytes, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()),
-                     "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
+                     "n_spans": pa.array(n_spans, pa.int64()), "kept": pa.array(kept, pa.binary()), "copies": docs["copies"]})
 
 
 def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
                .withColumn("n", F.sum("n").over(same)).where("n > 1").select("shard", "code"))
     level = lambda rows, n: rows.select("shard", "code", F.lit(n).alias("level"))
     known = level(ranks.where(F.col("state") == WHOLE), 0).union(level(contexts.where(F.col("state").bitwiseAND(WHOLE) > 0), 1)).union(level(windows, 2))
-    return each_shard_with(shards, known, _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    return expanded(each_shard_with(shards, known, _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, copies int"))
 
 
 def document_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:

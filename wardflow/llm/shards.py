@@ -19,16 +19,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.llm import arrays
+from wardflow.llm.common import saved
 
 # Text bytes of a shard; it grows with the corpus between these, towards a fixed number of shards.
 LEAST_BYTES, MOST_BYTES, SHARDS = 1 << 20, 1 << 25, 4096
+# Identical rows that one row stands for at most.
+COPIES = 64
 
 
 def sharded(docs: DataFrame) -> DataFrame:
-    """doc_id and text with a shard number that spreads documents, copies included."""
+    """doc_id, text and `copies` with a shard number that spreads documents, copies included.
+
+    Each row stands for `copies` identical ones, and `expanded` makes them rows again.
+    Identical rows come as two rows at least, so that they still repeat each other.
+    """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + total // min(MOST_BYTES, max(LEAST_BYTES, total // SHARDS))
-    return docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    repeated = saved(docs.groupBy("mark").count().where("count > 1").select("mark"), "repeated")
+    rows = docs.select("doc_id", "text", F.lit(1).alias("copies"), F.lit(0).alias("nth"))
+    if not repeated.isEmpty():
+        n, among = F.col("n"), F.greatest(F.least("n", F.lit(2)), F.ceil(F.col("n") / COPIES)).cast("int")
+        groups = docs.join(repeated, "mark", "left_semi").groupBy("doc_id", "text").agg(F.count("*").alias("n")).withColumn("among", among)
+        groups = groups.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("among") - 1)))
+        share = F.floor((n + F.col("among") - 1 - F.col("nth")) / F.col("among")).cast("int")
+        rows = (docs.join(repeated, "mark", "left_anti").select("doc_id", "text", F.lit(1).alias("copies"), F.lit(0).alias("nth"))
+                .unionByName(groups.select("doc_id", "text", share.alias("copies"), "nth")))
+    return rows.select("doc_id", "text", "copies", F.pmod(F.xxhash64("doc_id", "text", "nth"), F.lit(shards)).alias("shard"))
+
+
+def expanded(found: DataFrame) -> DataFrame:
+    """Each row as often as its `copies` says, without that column."""
+    return found.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).drop("copy", "copies")
 
 
 def each_shard(shards: DataFrame, run: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
