@@ -1,11 +1,9 @@
-"""Repeated byte strings, by prefix doubling over the whole corpus.
-
-A suffix array would tell which strings of LENGTH bytes begin at two places. It is
-built here only as far as that needs. Places are ranked by the string that begins
-there, at lengths that grow until the rank is unique or LENGTH is reached; the
-code of a string comes from the codes of its parts, as a rank does from a pair of
-ranks. Sampling keeps the pairs few: at the first length, half of LENGTH, one
-place stands for the run of windows that have it as anchor.
+"""Repeated byte strings of the whole corpus, found by window minimizers.
+
+Of each window of LENGTH bytes, the string of half that length with the least hash
+is its anchor. Equal windows have equal anchors, so only windows whose anchor
+recurs are looked at further: first all the text around an anchor at once, then,
+where that differs, window by window. Codes come from prefix sums.
 """
 
 from __future__ import annotations
