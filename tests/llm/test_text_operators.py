@@ -107,8 +107,8 @@ def test_repeated_bytes_equal_brute_force(docs):
 
 
 def test_repeated_phrases_equal_brute_force(spark, docs):
-    # Made-up texts with NUL within words and as a word.
-    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(20 + i, f"a\0b \0 {prose(20, 9)} c\0 {i}") for i in range(3)], "doc_id bigint, text string"))
+    # Made-up texts with NUL within words and as a word; taken as a separator, it would shift the phrase.
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(20 + i, f"a\0b\0c {prose(20, 9)} \0 {i}") for i in range(3)], "doc_id bigint, text string"))
     n, held = phrases.WINDOW, {r["doc_id"]: (r["text"] or "").encode().split() for r in docs.collect()}
     first = {}
     for i in sorted(held, reverse=True):
