@@ -85,6 +85,20 @@ def _dealt(nodes: DataFrame, parent: Sequence[str], name: str) -> DataFrame:
         F.greatest(F.lit(0.0), F.least("can", F.col("weight") * F.col("rate")))))
 
 
+def _told_apart(copies: DataFrame) -> DataFrame:
+    """Rows that share their mark, with a mark for each.
+
+    Copies are numbered within the tasks that wrote them, behind those of earlier tasks, so no task needs all of them.
+    """
+    copies = saved(copies.withColumn("id", F.monotonically_increasing_id()), "copies").withColumn("task", F.shiftright("id", 33))
+    earlier = Window.partitionBy("mark").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = (copies.groupBy("mark", "task").agg(F.count("*").alias("n"))
+              .select("mark", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    number = F.row_number().over(Window.partitionBy("mark", "task").orderBy("id"))
+    numbered = copies.withColumn("number", number).join(before, ["mark", "task"])
+    return numbered.withColumn("mark", F.xxhash64("mark", F.col("before") + F.col("number"))).drop("id", "task", "number", "before")
+
+
 def mix(docs: DataFrame, levels: Sequence[Column], weights: Sequence[Mapping[str, float]], budget_share: float = 1.0,
         max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
     """The documents that fill the leaves' budgets, one row for each epoch in which one is taken.
@@ -94,13 +108,17 @@ def mix(docs: DataFrame, levels: Sequence[Column], weights: Sequence[Mapping[str
     leaf's prefix, which are all but at the prefix's end. `levels` are the tree's
     columns from the root down; nulls form a node of their own. The budget is
     `budget_share` of all tokens. Documents without tokens are never taken.
-    Repeated rows share their place in the order, and are taken together.
+    Repeated rows have places of their own in the order.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     rows = docs.select(F.struct(*(column(c) for c in docs.columns)).alias("row"), word_count(F.col("text")).alias("tokens"),
                        *(level.alias(name) for level, name in zip(levels, names)),
                        F.xxhash64("doc_id", "text").alias("mark")).where("tokens > 0")
     narrow = saved(rows.drop("row"), "mixing")
+    repeated = saved(narrow.groupBy("mark").count().where("count > 1").select("mark"), "repeated")
+    if not repeated.isEmpty():
+        rows = rows.join(repeated, "mark", "left_anti").unionByName(_told_apart(rows.join(repeated, "mark", "left_semi")))
+        narrow = saved(rows.drop("row"), "mixing")
     leaves = narrow.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     # Whole epochs of each leaf, and the tokens still missing after them.
