@@ -2,7 +2,8 @@
 
 In a rotation one speaker is the assistant and all others are users with names.
 Only what the assistant says is trained on, so each text comes with the spans of
-those parts.
+those parts. A long view comes in chunks of whole messages that joined in order are
+exactly the view, so no task ever holds a whole dialogue.
 """
 
 from __future__ import annotations
@@ -14,77 +15,67 @@ from wardflow.llm.common import read_table, saved
 
 SYSTEM = "system"
 NOBODY = "unknown"
-# A long dialogue is cut where the turn number passes a multiple of this.
-PART_TURNS = 64
-# A part with about this many different messages, which only repeated turn numbers can give, is cut further.
-PART_MESSAGES = 1024
+# A chunk ends before the message that begins this many characters after the chunk.
+CHUNK_CHARS = 1 << 17
 
 
-def _slices(messages: DataFrame, part_messages: int) -> DataFrame:
-    """The different messages of crowded parts, each with its slice: a range of `part_messages` in the order of the part.
+def _chunked(messages: DataFrame, chunk_chars: int) -> DataFrame:
+    """The different messages with their place `at` in the order of all, and the chunk of their dialogue.
 
-    No task sees a whole part: messages are sorted across tasks, and counts of what earlier tasks hold give each its place.
+    Messages are sorted across tasks, and the lengths that earlier tasks hold of a
+    dialogue are added to those within the task.
     """
-    keys = ["dialogue", "part"]
-    placed = saved(messages.distinct().orderBy(*keys, "said").withColumn("at", F.monotonically_increasing_id()), "crowded")
-    placed = placed.withColumn("task", F.shiftright("at", 33))
-    earlier = Window.partitionBy(*keys).orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    runs = placed.groupBy(*keys, "task").agg(F.min("at").alias("first"), F.count("*").alias("n")).withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    place = F.col("at") - F.col("first") + F.col("before")
-    return placed.join(runs, [*keys, "task"]).select(*keys, "said", F.floor(place / part_messages).cast("int").alias("slice"))
-
-
-def rotate_perspectives(turns: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """One row for each dialogue part and each participant of the dialogue.
-
-    `turns` has conv_id, turn, role (the speaker) and text. Returns conv_id, part, slice,
-    participant, n_turns (the messages shown), `text`, the whole part in the form
-    `<|assistant|>\\n...<|end|>\\n` or `<|user:NAME|>\\n...<|end|>\\n`, and `trained`:
-    start and end characters of what the participant says, end marks included. Who is
-    silent in a part has a view of it with nothing trained.
-
-    System messages belong to every view and have none of their own: each part begins
-    with those of the parts before it. A dialogue of them alone gives no rows. A null
-    speaker is the participant `unknown`; a null text is empty. Repeated rows count once;
-    different texts of the same turn follow in the order of speaker and text. A message
-    without a turn or a dialogue is a part of its own, numbered below zero; without a
-    turn it has all system messages of its dialogue, and a system message without one
-    begins all parts. Where many different texts claim the same turns, a part comes in
-    slices of `part_messages` that follow each other, else it is slice 0. `<|` within a
-    text or name is written `< |`, so that nothing said can pass for a mark.
+    placed = saved(messages.distinct().orderBy("dialogue", "said").withColumn("at", F.monotonically_increasing_id()), "messages")
+    placed = placed.withColumn("task", F.shiftright("at", 33)).withColumn("size", (F.length("said.speaker") + F.length("said.text")).cast("bigint"))
+    earlier = Window.partitionBy("dialogue").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = (placed.groupBy("dialogue", "task").agg(F.sum("size").alias("held"))
+             .withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))).where("before > 0")
+             .select(F.col("dialogue").alias("of"), F.col("task").alias("in"), "before"))
+    within = Window.partitionBy("dialogue", "task").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    begin = F.coalesce(F.sum("size").over(within), F.lit(0))
+    placed = placed.withColumn("begin", begin).join(tasks, [F.col("dialogue") == F.col("of"), F.col("task") == F.col("in")], "left")
+    chunk = F.floor((F.col("begin") + F.coalesce("before", F.lit(0))) / chunk_chars)
+    return placed.select("dialogue", chunk.alias("chunk"), "at", "said")
+
+
+def rotate_perspectives(turns: DataFrame, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
+    """The whole dialogue from the view of each participant, in chunks.
+
+    `turns` has conv_id, turn, role (the speaker) and text. Returns conv_id,
+    participant, chunk (numbers rise with the text, and can skip some), n_turns (its
+    messages), `text`, in the form `<|assistant|>\\n...<|end|>\\n` or
+    `<|user:NAME|>\\n...<|end|>\\n`, and `trained`: start and end characters, within the
+    chunk, of what the participant says, end marks included. A dialogue shorter than
+    `chunk_chars` is one chunk, numbered 0. All views of a dialogue are cut between
+    the same messages; a participant silent in a chunk has nothing trained there.
+
+    System messages stand in every view at their turn and have none of their own: a
+    dialogue of them alone gives no rows. A null speaker is the participant `unknown`;
+    a null text is empty. Repeated rows count once; different texts of the same turn
+    follow in the order of speaker and text, and messages without a turn come first. A
+    message without a dialogue is one by itself. `<|` within a text or name is written
+    `< |`, so that nothing said can pass for a mark. A task holds one chunk, or one
+    message if that is longer.
     """
     clean = lambda c: F.replace(c, F.lit("<|"), F.lit("< |"))
     said = F.struct("turn", clean(F.coalesce("role", F.lit(NOBODY))).alias("speaker"), clean(F.coalesce("text", F.lit(""))).alias("text"))
-    part = F.when(F.col("conv_id").isNotNull() & F.col("turn").isNotNull(), F.floor(F.col("turn") / PART_TURNS)).otherwise(
-        -1 - F.shiftrightunsigned(F.xxhash64("turn", "role", "text"), 1))
-    messages = turns.select("conv_id", part.alias("part"), said.alias("said"))
-    # What has no dialogue is one by itself.
-    messages = messages.select(F.struct("conv_id", F.when(F.col("conv_id").isNull(), F.col("part")).alias("alone")).alias("dialogue"), "part", "said")
-    crowded = (messages.where("dialogue.conv_id is not null and said.turn is not null").groupBy("dialogue", "part")
-               .agg(F.approx_count_distinct(F.xxhash64("said")).alias("messages")).where(F.col("messages") > part_messages).select("dialogue", "part"))
-    messages = (messages.join(crowded, ["dialogue", "part"], "left_anti").withColumn("slice", F.lit(0))
-                .unionByName(_slices(messages.join(crowded, ["dialogue", "part"], "left_semi"), part_messages)))
-
-    is_system, unplaced = F.col("said.speaker") == SYSTEM, F.col("said.turn").isNull()
-    own = messages.where(~(is_system & unplaced))
-    keys = own.select("dialogue", "part", "slice", unplaced.alias("unplaced")).distinct()
-    system = messages.where(is_system).select("dialogue", F.struct("part", "slice").alias("from"), "said").distinct()
-    carried = keys.join(system, "dialogue").where(F.col("unplaced") | unplaced | (F.col("from") < F.struct("part", "slice")))
-    people = messages.where(~is_system).groupBy("dialogue").agg(F.collect_set("said.speaker").alias("people"))
-    nobody, nothing = F.lit(None).cast("array<string>").alias("people"), F.lit(None).cast(messages.schema["said"].dataType).alias("said")
-    # Parts get the dialogue's participants as a row of their own, so that texts are dealt by part and never by dialogue.
-    rows = (own.select("dialogue", "part", "slice", "said", nobody).unionByName(carried.select("dialogue", "part", "slice", "said", nobody))
-            .unionByName(keys.join(people, "dialogue").select("dialogue", "part", "slice", nothing, "people")))
-    parts = rows.groupBy("dialogue", "part", "slice").agg(F.sort_array(F.collect_set("said")).alias("said"), F.first("people", ignorenulls=True).alias("people"))
-    views = parts.select("dialogue.conv_id", "part", "slice", "said", F.explode("people").alias("participant"))
+    # A dialogue's name is never null, so that joins keep those without an id.
+    alone = F.when(F.col("conv_id").isNull(), F.sha2(F.to_json(said).cast("binary"), 256)).otherwise("")
+    messages = turns.select(F.struct(F.coalesce("conv_id", F.lit(0)).alias("id"), alone.alias("alone")).alias("dialogue"), said.alias("said"))
+    messages = _chunked(messages, chunk_chars)
+
+    people = messages.where(F.col("said.speaker") != SYSTEM).select("dialogue", F.col("said.speaker").alias("participant")).distinct()
+    chunks = messages.groupBy("dialogue", "chunk").agg(F.sort_array(F.collect_list(F.struct("at", "said"))).alias("shown"))
+    # Views are first listed without texts, then joined to their chunk alone.
+    views = messages.select("dialogue", "chunk").distinct().join(people, "dialogue").join(chunks, ["dialogue", "chunk"])
 
     def mark(x):
         return (F.when(x["speaker"] == F.col("participant"), "<|assistant|>\n").when(x["speaker"] == SYSTEM, "<|system|>\n")
                 .otherwise(F.concat(F.lit("<|user:"), x["speaker"], F.lit("|>\n"))))
 
-    views = views.withColumn("shown", F.transform("said", lambda x: F.struct(
+    views = views.withColumn("shown", F.transform("shown.said", lambda x: F.struct(
         mark(x).alias("mark"), F.concat(x["text"], F.lit("<|end|>")).alias("body"), (x["speaker"] == F.col("participant")).alias("own"))))
-    # Running lengths over the messages of one part, then the spans of the participant's own.
+    # Running lengths over the messages of one chunk, then the spans of the participant's own.
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def add(state, x):
@@ -94,7 +85,8 @@ def rotate_perspectives(turns: DataFrame, part_messages: int = PART_MESSAGES) ->
         return F.struct((end + 1).alias("at"), F.when(x["own"], F.concat(state["spans"], own)).otherwise(state["spans"]).alias("spans"))
 
     text = F.array_join(F.transform("shown", lambda x: F.concat(x["mark"], x["body"], F.lit("\n"))), "")
-    return views.select("conv_id", "part", "slice", "participant", F.size("said").alias("n_turns"), text.alias("text"),
+    conv_id = F.when(F.col("dialogue.alone") == "", F.col("dialogue.id"))
+    return views.select(conv_id.alias("conv_id"), "participant", "chunk", F.size("shown").alias("n_turns"), text.alias("text"),
                         F.aggregate("shown", start, add, lambda s: s["spans"]).alias("trained"))
 
 
