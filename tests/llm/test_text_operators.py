@@ -211,6 +211,17 @@ def test_mix_takes_whole_epochs_and_a_prefix(spark):
     assert all(r["taken"] == r["tokens"] for r in found if r["taken"] != min(x["taken"] for x in found if x["level_0"] == r["level_0"]))
 
 
+def test_mix_counts_each_repeated_row(spark):
+    # Ten identical rows of 50 words, and other documents that the budget also takes from.
+    rows = [(1, "word " * 50, "a")] * 10 + [(i, "word " * (i % 9), "b") for i in range(2, 60)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(4)
+    total = sum(len(r[1].split()) for r in rows)
+    for budget in (120, 333, 700):
+        found = mixing.mix(docs, [F.col("source")], [{"a": 1.0, "b": 0.0}], budget_share=budget / total, max_epochs=2).collect()
+        assert sum(r["taken"] for r in found) == budget
+        assert len(found) == -(-budget // 50) and {r["row"]["doc_id"] for r in found} == {1}
+
+
 def test_top_inner_products_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(np.float32(x)) for x in rng.normal(size=5)]) for i in range(120)]
@@ -255,45 +266,43 @@ def test_labelers_are_weighed_by_their_agreement():
     assert rates[1, 0] - rates[0, 0] > rates[1, 2] - rates[0, 2]
 
 
-def test_each_participant_is_the_assistant_once(spark):
-    # An invented dialogue.
-    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "alone"),
-             (3, 0, "system", "nobody")]
-    rows = dialogues.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
-    views = {(r["conv_id"], r["participant"]): (r["text"], [r["text"][s["start"]:s["end"]] for s in r["trained"]]) for r in rows}
-    assert views.keys() == {(1, "ann"), (1, "bob"), (2, "unknown")}
-    assert views[1, "ann"] == ("<|system|>\nBe kind.<|end|>\n<|assistant|>\nHi < |end|><|end|>\n<|user:bob|>\n<|end|>\n<|assistant|>\nBye<|end|>\n",
-                               ["Hi < |end|><|end|>", "Bye<|end|>"])
-    assert views[1, "bob"][1] == ["<|end|>"]
-
-
-def test_crowded_turns_come_in_slices_without_losing_messages(spark):
-    # Made-up messages: 400 different texts claim one turn, and 50 have no dialogue.
-    turns = [(1, 0, "ann", f"text {i}") for i in range(400)] * 2 + [(None, 0, "bob", f"lost {i}") for i in range(50)] + [(2, 0, "ann", "Hi")]
-    rows = dialogues.rotate_perspectives(
-        spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), part_messages=100).collect()
-    crowded = [r["n_turns"] for r in rows if r["conv_id"] == 1]
-    assert sum(crowded) == 400 and len(crowded) >= 3 and max(crowded) < 200
-    assert [r["n_turns"] for r in rows if r["conv_id"] is None] == [1] * 50
-    assert [(r["part"], r["slice"]) for r in rows if r["conv_id"] == 2] == [(0, 0)]
-
-
-def test_later_parts_keep_system_messages_participants_and_order(spark):
-    # Made-up messages: cat speaks once, and 300 questions with their answers follow in crowded turns.
-    turns = [(1, 0, "system", "Be kind."), (1, 1, "cat", "Hi"), (1, 70, "ann", "Still here?"), (1, 71, "system", "Be brief."), (1, 130, "bob", "Yes"), (1, None, "ann", "When?")]
-    turns += [(2, 0, "system", "Answer.")] + [(2, 1 + i // 10, who, f"{i:03} {who}") for i in range(300) for who in ("ann", "bob")]
-    rows = dialogues.rotate_perspectives(
-        spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), part_messages=100).collect()
-    views = {(r["part"], r["participant"]): r for r in rows if r["conv_id"] == 1 and r["part"] >= 0}
-    assert views.keys() == {(p, who) for p in range(3) for who in ("ann", "bob", "cat")}
-    assert views[2, "cat"]["text"] == "<|system|>\nBe kind.<|end|>\n<|system|>\nBe brief.<|end|>\n<|user:bob|>\nYes<|end|>\n" and views[2, "cat"]["trained"] == []
-    assert "Be brief." not in views[0, "ann"]["text"]
-    unplaced = [r for r in rows if r["conv_id"] == 1 and r["part"] < 0]
-    assert len(unplaced) == 3 and all("Be kind." in r["text"] and "When?" in r["text"] for r in unplaced)
-    slices = sorted((r["slice"], r["text"]) for r in rows if r["conv_id"] == 2 and r["participant"] == "ann")
-    assert [s for s, _ in slices] == list(range(7)) and all(t.startswith("<|system|>\nAnswer.<|end|>\n") for _, t in slices)
-    said = [line for _, t in slices for line in re.findall(r"\d{3} \w+", t)]
-    assert said == [f"{i:03} {who}" for ten in range(0, 300, 10) for who in ("ann", "bob") for i in range(ten, ten + 10)]
+TURNS = "conv_id bigint, turn bigint, role string, text string"
+
+
+def rendered(turns, participant):
+    """A whole dialogue as one text, and what of it is trained on."""
+    clean = lambda x: x.replace("<|", "< |")
+    said = sorted({(t is not None, t or 0, clean(who or "unknown"), clean(text or "")) for t, who, text in turns})
+    mark = lambda who: "assistant" if who == participant else who if who == "system" else f"user:{who}"
+    return "".join(f"<|{mark(who)}|>\n{text}<|end|>\n" for *_, who, text in said), [f"{text}<|end|>" for *_, who, text in said if who == participant]
+
+
+@pytest.mark.parametrize("chunk_chars", [40, 1000, 1 << 17])
+def test_joined_chunks_are_the_whole_view(spark, chunk_chars):
+    # Made-up dialogues: short, long, with crowded turns, many system messages, and messages without a turn.
+    turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, None, None, "alone")]
+    turns += [(3, 0, "system", "nobody"), (4, None, "cat", "early"), (4, 7, "system", "Answer.")]
+    turns += [(4, i // 10, who, f"{i:03} {who}" * (i % 7)) for i in range(300) for who in ("ann", "bob", "system")]
+    turns += [(5, 0, f"guest {i}", f"text {i}") for i in range(40)] + [(0, 1, "ann", "zero")]
+    rows = dialogues.rotate_perspectives(spark.createDataFrame(turns, TURNS).repartition(5), chunk_chars).collect()
+    views = {}
+    for r in sorted(rows, key=lambda r: r["chunk"]):
+        text, trained = views.setdefault((r["conv_id"], r["participant"]), ([], []))
+        text.append(r["text"])
+        trained += [r["text"][s["start"]:s["end"]] for s in r["trained"]]
+    people = {(c, who or "unknown") for c, _, who, _ in turns if who != "system"}
+    assert views.keys() == people
+    for (conv_id, who), (text, trained) in views.items():
+        assert ("".join(text), trained) == rendered([t[1:] for t in turns if t[0] == conv_id], who)
+    assert max(len(text) for text, _ in views.values()) > 1 or chunk_chars > 1000
+
+
+def test_messages_without_a_dialogue_stand_alone(spark):
+    turns = [(None, 0, "bob", f"lost {i}") for i in range(50)] * 2 + [(None, 0, "system", "nobody")]
+    rows = dialogues.rotate_perspectives(spark.createDataFrame(turns, TURNS)).collect()
+    assert sorted(r["text"] for r in rows) == sorted(f"<|assistant|>\nlost {i}<|end|>\n" for i in range(50))
+    assert {(r["conv_id"], r["chunk"], r["n_turns"]) for r in rows} == {(None, 0, 1)}
+    assert dialogues.rotate_perspectives(spark.createDataFrame([], TURNS)).collect() == []
 
 
 def test_quality_model_separates_held_out_documents(spark, docs):

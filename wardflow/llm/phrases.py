@@ -8,6 +8,8 @@ through it to locate each occurrence.
 
 from __future__ import annotations
 
+from math import isqrt
+
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from wardflow.llm.shards import Anchors, codes_of, each_shard, each_shard_with,
 
 WINDOW = 13
 GRAM = 4
+_FIRST_LETTER = 256
 _WORDS = arrays.word_table(b" \t\n\v\f\r", lower=False)
 
 
@@ -66,11 +69,21 @@ def _spread(docs: pa.Table, codes_and_places) -> list[np.ndarray]:
     return summed(code, (np.minimum, name), (np.maximum, name))
 
 
+def _spelled(numbers: np.ndarray, greatest: int) -> str:
+    """Word numbers up to `greatest` as two letters each, with a set of letters for either place.
+
+    Few letters keep the automaton's nodes small, and no phrase can be found to begin within a word.
+    """
+    base = isqrt(greatest) + 1
+    letters = np.stack([numbers // base, base + numbers % base], 1) + _FIRST_LETTER
+    return letters.astype("<u4").tobytes().decode("utf-32-le")
+
+
 def _automaton(docs: pa.Table, known: pa.Table):
-    """The automaton of the shard's confirmed windows, each one's first id, and the letters that stand for word codes."""
+    """The automaton of the shard's confirmed windows, each one's first id, and the codes of their words."""
     order = np.argsort(codes_of(known, "code"))
     confirmed, here = codes_of(known, "code")[order], known["here"].to_numpy()[order]
-    names, automaton = ids(docs), ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
+    names, automaton = ids(docs), ahocorasick.Automaton(ahocorasick.STORE_INTS)
     # Where the first document lies in another shard, all occurrences here are later ones.
     firsts = np.where(here > 0, np.iinfo(np.int64).max, np.iinfo(np.int64).min)
     compiled, found = np.zeros(len(confirmed), bool), []
@@ -86,8 +99,9 @@ def _automaton(docs: pa.Table, known: pa.Table):
         found.append((new, codes[place[:, None] + np.arange(WINDOW)]))
     letters = np.unique(np.concatenate([x[1].ravel() for x in found])) if found else np.zeros(0, np.uint64)
     for new, said in found:
-        for pattern, phrase in zip(new.tolist(), np.searchsorted(letters, said).tolist()):
-            automaton.add_word(tuple(phrase), pattern)
+        phrases = _spelled(np.searchsorted(letters, said).ravel(), len(letters))
+        for i, pattern in enumerate(new.tolist()):
+            automaton.add_word(phrases[2 * WINDOW * i:2 * WINDOW * (i + 1)], pattern)
     if len(automaton):
         automaton.make_automaton()
     return automaton, firsts, letters
@@ -101,13 +115,14 @@ def _located(docs: pa.Table, known: pa.Table) -> pa.Table:
     for first, last, data, offsets in parts(docs):
         codes, _, _, before = arrays.words(data, offsets, _WORDS)
         spoken = find(codes, letters)
-        spoken[spoken < 0] = len(letters)  # a letter of no phrase
+        spoken[spoken < 0] = len(letters)  # a word of no phrase
+        spoken = _spelled(spoken, len(letters))
         for i in range(last - first):
             words = (texts[first + i].as_py() or b"").split()
             left = words
             if len(letters) and len(words) >= WINDOW:
-                hits = np.array(list(automaton.iter(tuple(spoken[before[i]:before[i + 1]].tolist()))), np.int64).reshape(-1, 2)
-                ends = hits[firsts[hits[:, 1]] < names[first + i], 0]
+                hits = np.array(list(automaton.iter(spoken[2 * before[i]:2 * before[i + 1]])), np.int64).reshape(-1, 2)
+                ends = hits[firsts[hits[:, 1]] < names[first + i], 0] // 2
                 if len(ends):
                     cover = np.zeros(len(words) + 1, np.int64)
                     cover[ends + 1 - WINDOW] += 1
