@@ -83,7 +83,11 @@ def hourly_occupancy(silver: DataFrame, wards: DataFrame) -> DataFrame:
     A ward absent from the dimension keeps its rows, named by its smallest
     silver ward_name, with null capacity, occupancy, percent and status.
     """
-    counts = hourly_counts(silver)
+    return occupancy_of_counts(hourly_counts(silver), wards)
+
+
+def occupancy_of_counts(counts: DataFrame, wards: DataFrame) -> DataFrame:
+    """Hourly occupancy from the flow counts of each ward and hour; `_min_name` names wards absent from the dimension."""
     ward_w = Window.partitionBy("ward_id")
     run_w = ward_w.orderBy("snapshot_hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     series = counts.withColumn(

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from wardflow.operators.upkeep import (
 from wardflow.plans.layers import Layers
 from wardflow.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 from wardflow.session import new_run_dir
-from wardflow.sources.files import read_layer, write_events, write_gold, write_quarantine
+from wardflow.sources.files import stored_table, write_events, write_gold
 from wardflow.sources.messages import encode_messages
 from wardflow.settings import DEFAULT_SETTINGS, Settings
 
@@ -315,16 +314,6 @@ def serving_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- schema-checked batch loads -------------------------------------------
 
-def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None where there is none yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def append_checked(spark: SparkSession, table_path: str, tagged: DataFrame) -> bool:
     """Append rows that carry their batch_id; refuse (return False, write
     nothing) when columns or types differ from the table's."""

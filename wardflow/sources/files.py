@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,8 +39,26 @@ def read_layer(spark: SparkSession, path: str, date: str | None = None) -> DataF
     return df
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None where there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def with_ward_folder(df: DataFrame) -> DataFrame:
+    """Add `ward`, a copy of ward_id to partition files by.
+
+    Spark reads an empty partition value back as null, so ward_id itself stays in the files.
+    """
+    return df.withColumn("ward", F.col("ward_id"))
+
+
 def write_events(df: DataFrame, path: str, mode: str = "overwrite",
-                 partition_cols: tuple = ("event_date", "ward_id")) -> None:
+                 partition_cols: tuple = ("event_date", "ward")) -> None:
     """Write an event layer partitioned by date and ward.
 
     Rows are first clustered by the partition columns (a rebalance), so each
@@ -48,6 +67,7 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite",
     for one task (a busy ward on a busy day) and merges small ones.
     """
     cols = list(partition_cols)
+    df = with_ward_folder(df) if "ward" in cols else df
     out = df.hint("rebalance", *cols) if cols else df
     # An overwrite replaces the whole layer, also partitions that the new rows lack.
     w = out.write.mode(mode).option("partitionOverwriteMode", "static")
@@ -56,9 +76,10 @@ def write_events(df: DataFrame, path: str, mode: str = "overwrite",
     w.parquet(path)
 
 
-def write_gold(df: DataFrame, path: str, partition_cols: tuple = ("ward_id",)) -> None:
+def write_gold(df: DataFrame, path: str, partition_cols: tuple = ("ward",)) -> None:
     """Replace a whole gold table, partitioned by ward."""
     cols = list(partition_cols)
+    df = with_ward_folder(df) if "ward" in cols else df
     w = (df.hint("rebalance", *cols) if cols else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if cols:
         w = w.partitionBy(*cols)
