@@ -45,8 +45,19 @@ def test_publish_table_as_view(spark):
     assert spark.sql("select sum(x) s from wardflow_test_view").first().s == 1
 
 
-def test_breach_prompt_defaults(spark):
-    ctx = spark.createDataFrame([(1, "W", datetime(2026, 3, 31), "{}")],
-                                "breach_id long, ward_id string, breach_start_time timestamp, context_json string")
-    p = explain.breach_prompts(ctx).first().prompt
-    assert "Ward: Unknown" in p and "status unknown" in p and "N/A" in p and "0 hours" in p
+def test_breach_prompt_lines(spark):
+    as_of = datetime(2026, 4, 1)
+    active = spark.createDataFrame([("W", "Nørd", datetime(2026, 3, 31), 3.0, 96.0), ("V", "Süd", datetime(2026, 3, 30), 12.0, 85.5)],
+                                   "ward_id string, ward_name string, breach_start_time timestamp, consecutive_hours double, peak_occupancy_percent double")
+    current = spark.createDataFrame([("W", 18, 20, 90.0, "warning", "rising")],
+                                    "ward_id string, occupied_beds long, total_beds int, occupancy_percent double, status string, trend string")
+    profile = spark.createDataFrame([("W", 0, 70.1, 4.5, 30), ("W", 1, 1.0, 1.0, 1)],
+                                    "ward_id string, hour_of_day int, baseline_avg_occupancy double, baseline_std_occupancy double, sample_count long")
+    z = spark.createDataFrame([("W", datetime(2026, 3, 31, 23), 2.75, True, 9, 3.5)],
+                              "ward_id string, detection_time timestamp, z_score double, is_anomaly boolean, current_count long, baseline_mean double")
+    prompts = {r.ward_id: r.prompt.split("\n") for r in explain.breach_prompts(active, current, profile, z, as_of).collect()}
+    request = "State the cause, the expected resolution window and your confidence (high, medium or low)."
+    assert prompts["W"] == ["Ward: Nørd", "Occupancy: 90.0% (18/20 beds)", "Status: warning", "Trend: rising", "Breach: 3h above 85%, peak 96.0%",
+                            "Baseline: 70.1% +/- 4.50 (30 samples)", "Z-score: 2.750 (anomaly: Yes)", "Admissions: 9 vs 3.50", request]
+    assert prompts["V"] == ["Ward: Süd", "Occupancy: N/A% (N/A/N/A beds)", "Status: N/A", "Trend: unknown", "Breach: 12h above 85%, peak 85.5%",
+                            "Baseline: N/A% +/- N/A (0 samples)", "Z-score: N/A (anomaly: No)", "Admissions: N/A vs N/A", request]

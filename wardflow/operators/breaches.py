@@ -22,12 +22,12 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardflow.functions.rounding import tenths
-from wardflow.operators.occupancy import dense_hourly
-from wardflow.settings import DEFAULT_SETTINGS, Settings
+from wardflow.functions.rounding import pct_tenths, tenths
+from wardflow.operators.occupancy import dense_hourly, located_events
+from wardflow.settings import ADMIT, DEFAULT_SETTINGS, TRANSFER, Settings
 
 EPISODE_COLUMNS = [
     "breach_id", "ward_id", "ward_name", "breach_start_time", "breach_end_time",
@@ -158,7 +158,70 @@ def resolve_breaches(breaches: DataFrame, current: DataFrame, as_of: datetime,
     )
 
 
-def breach_alerts(detected: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def monitor_passes(dense: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """What the breach monitor sees of each ward at every quarter hour up to `as_of`, while it has readings.
+
+    `dense` is the dense hourly series; an hour is read when it ends, and a pass looks
+    back two hours. Returns ward_id, ward_name, `stretch` (from after a reading below
+    the resolve threshold to the next one), pass_time, reading_time, run_hours (the unbroken
+    run at or above the breach threshold), peak and latest percent.
+    """
+    ward = Window.partitionBy("ward_id").orderBy("reading_time")
+    percent, hi = F.col("occupancy_percent"), round(s.breach_pct * 10)
+    read = dense.select("ward_id", "ward_name", (F.col("snapshot_hour") + F.expr("interval 1 hour")).alias("reading_time"), "occupancy_percent")
+    read = read.where(F.col("reading_time") <= F.lit(as_of))
+    low = F.when(tenths("occupancy_percent") < round(s.resolve_pct * 10), 1).otherwise(0)
+    read = (read.withColumn("stretch", F.coalesce(F.sum(low).over(ward.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            .withColumn("_before", F.lag(percent, 1).over(ward)).withColumn("_first", F.lag(percent, 2).over(ward))
+            # A ward's last reading is still there an hour later.
+            .withColumn("_last_pass", F.when(F.lead("reading_time").over(ward).isNull(), 4).otherwise(3)))
+    passes = read.withColumn("_quarter", F.explode(F.sequence(F.lit(0), "_last_pass"))).withColumn(
+        "pass_time", F.col("reading_time") + F.make_interval(mins=F.col("_quarter") * 15)).where(F.col("pass_time") <= F.lit(as_of))
+    high = lambda c: F.coalesce(tenths(c) >= hi, F.lit(False))
+    # Only a pass on the hour looks back on three readings.
+    run = (F.when(~high("occupancy_percent"), 0).when(~high("_before"), 1)
+           .when((F.col("_quarter") > 0) | ~high("_first"), 2).otherwise(3))
+    peak = F.greatest(percent, F.when(F.col("_run") > 1, F.col("_before")), F.when(F.col("_run") > 2, F.col("_first")))
+    return passes.withColumn("_run", run).select(
+        "ward_id", "ward_name", "stretch", "pass_time", "reading_time", F.col("_run").cast("double").alias("consecutive_hours"),
+        peak.alias("peak_occupancy_percent"), percent.alias("current_occupancy_percent"))
+
+
+def replayed_breaches(passes: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The breaches that the monitor would have kept: opened by a stretch's first detection, overwritten by
+    each later one, resolved by the first reading below the resolve threshold."""
+    detected = F.col("consecutive_hours") >= s.breach_min_hours
+    figures = F.struct("consecutive_hours", "peak_occupancy_percent", "current_occupancy_percent")
+    low = tenths("current_occupancy_percent") < round(s.resolve_pct * 10)
+    found = passes.groupBy("ward_id", "ward_name", "stretch").agg(
+        F.min(F.when(detected, F.col("pass_time"))).alias("breach_start_time"),
+        F.max_by(figures, F.when(detected, F.col("pass_time"))).alias("_last"),
+        F.min(F.when(low, F.col("pass_time"))).alias("resolved_at"),
+        F.count_if(detected).cast("long").alias("alerts"))
+    return found.where("alerts > 0").select(
+        "ward_id", "ward_name", "breach_start_time", "_last.*", F.when(F.col("resolved_at").isNull(), "active").otherwise("resolved").alias("status"),
+        "resolved_at", "alerts")
+
+
+REGISTER_KEYS = ["ward_id", "breach_start_time"]
+
+
+def register_rows(episodes: DataFrame, explanations: DataFrame | None, registered: DataFrame | None) -> DataFrame:
+    """Breach register rows of `episodes`. The monitor owns all columns but two: an explanation and
+    its confidence stay as registered, and only a breach without them takes those of `explanations`."""
+    rows = episodes.drop("breach_id").withColumn(
+        "resolution_note", F.when(F.col("status") == "resolved", "Occupancy dropped below 80%"))
+    told = F.lit(None).cast("struct<llm_explanation:string,llm_confidence:string>")
+    for i, known in enumerate((registered, explanations)):
+        if known is not None:
+            own = known.where("llm_explanation is not null").select(*REGISTER_KEYS, F.struct("llm_explanation", "llm_confidence").alias(f"_told_{i}"))
+            rows, told = rows.join(own, REGISTER_KEYS, "left"), F.coalesce(told, F.col(f"_told_{i}"))
+    return rows.withColumn("_told", told).select(
+        "ward_id", "ward_name", "breach_start_time", "breach_end_time", "consecutive_hours", "peak_occupancy_percent",
+        "current_occupancy_percent", "status", "resolved_at", "_told.*", "resolution_note")
+
+
+def breach_alerts(detected: DataFrame, as_of: datetime | Column, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One alert per detected breach on every run: '{ward}: {n}h above 85%
     (peak {peak}%)', critical when the latest percent is critical."""
     return detected.select(
@@ -173,3 +236,33 @@ def breach_alerts(detected: DataFrame, as_of: datetime, s: Settings = DEFAULT_SE
         F.lit(False).alias("acknowledged"),
         F.lit(as_of).cast("timestamp").alias("created_at"),
     )
+
+
+def breach_causes(episodes: DataFrame, silver: DataFrame) -> DataFrame:
+    """Admissions by priority and transfers in while each breach was open, beside the ward's usual emergency share.
+
+    Breaches begin and end on the hour, so events are first counted by hour. Hours and
+    breaches then meet in days, which keeps a busy ward's long history out of one task.
+    """
+    admit, priority = F.col("event_type") == ADMIT, F.coalesce("priority", F.lit(""))
+    kinds = {"emergency_admits": admit & (priority == "emergency"), "elective_admits": admit & (priority == "elective"),
+             "other_admits": admit & ~priority.isin("emergency", "elective"), "transfers_in": F.col("event_type") == TRANSFER}
+    hours = located_events(silver).groupBy("ward_id", F.date_trunc("hour", "event_ts").alias("_hour")).agg(
+        *[F.count_if(kind).cast("long").alias(name) for name, kind in kinds.items()])
+    admits = F.col("emergency_admits") + F.col("elective_admits") + F.col("other_admits")
+    last = F.coalesce("resolved_at", F.lit("9999-12-31").cast("timestamp"))
+    keys = ["ward_id", "breach_start_time"]
+    # An open breach has a day for each day with events from its start on.
+    days = hours.select("ward_id", F.to_date("_hour").alias("_day")).distinct()
+    open_days = episodes.select(*keys, last.alias("_end")).join(days, "ward_id").where(
+        (F.col("_day") >= F.to_date("breach_start_time")) & (F.col("_day") <= F.to_date("_end")))
+    during = open_days.join(hours.withColumn("_day", F.to_date("_hour")), ["ward_id", "_day"]).where(
+        (F.col("_hour") >= F.col("breach_start_time")) & (F.col("_hour") < F.col("_end")))
+    counts = during.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in kinds])
+    share = lambda emergency, whole: pct_tenths(emergency, whole) / F.lit(10.0)
+    usual = hours.groupBy("ward_id").agg(F.sum("emergency_admits").alias("_e"), F.sum(admits).alias("_all")).select(
+        "ward_id", share("_e", "_all").alias("usual_emergency_share_pct"))
+    found = episodes.select("ward_id", "ward_name", "breach_start_time", "resolved_at").join(counts, keys, "left").fillna(0, list(kinds))
+    return found.join(usual, "ward_id", "left").select(
+        "ward_id", "ward_name", "breach_start_time", "resolved_at", *kinds, share(F.col("emergency_admits"), admits).alias("emergency_share_pct"),
+        "usual_emergency_share_pct")

@@ -74,21 +74,22 @@ def add_event_time(df: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTING
 _ORDER_FIELDS = ("event_ts", "message_id", "ingestion_timestamp", "source_file")
 
 
-def _admit_order_key(cols: list[str]) -> Column:
+def _admit_order_key(cols: list[str], precedence: tuple = ()) -> Column:
     """Order of admits within a patient, greatest = kept: event_ts descending
-    with nulls last, then message_id descending, then delivery time and
-    landing file; the remaining columns break any further tie, so the choice
+    with nulls last, then message_id descending, then the `precedence` columns,
+    delivery time and landing file; the remaining columns break any further tie, so the choice
     is the same on every run even between copies that differ only in, say, a
     missing ward name."""
-    rest = [c for c in cols if c not in _ORDER_FIELDS]
+    first = [*_ORDER_FIELDS[:2], *precedence, *_ORDER_FIELDS[2:]]
+    rest = [c for c in cols if c not in first]
     return F.struct(
         F.col("event_ts").isNotNull().alias("_has_ts"),
-        *[F.col(c) for c in _ORDER_FIELDS],
+        *[F.col(c) for c in first],
         *[F.col(c) for c in rest],
     )
 
 
-def dedup_admissions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def dedup_admissions(df: DataFrame, precedence: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """(kept, admits): exactly one admit per patient_id survives.
 
     The kept admit is the greatest order key per patient, computed as a
@@ -99,7 +100,7 @@ def dedup_admissions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     cols = list(df.columns)
     admits = df.where(F.col("event_type") == ADMIT)
-    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key(cols)).alias("_best"))
+    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key(cols, precedence)).alias("_best"))
     kept = best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
     return kept, admits
 
@@ -121,22 +122,35 @@ def with_kept_admit(dropped: DataFrame, kept: DataFrame) -> DataFrame:
     return dropped.join(k, "patient_id")
 
 
-def clean_events(bronze: DataFrame, wards: DataFrame, as_of: datetime,
-                 s: Settings = DEFAULT_SETTINGS) -> tuple[DataFrame, DataFrame]:
-    """Bronze -> (silver, rejected). See the module docstring for the rules."""
-    tagged = add_event_time(bronze.select(*BRONZE_COLUMNS), as_of, s).withColumn(
+def check_events(bronze: DataFrame, wards: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS,
+                 carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
+    """Rules 1 to 4, which judge each row by itself: (passed, failed), failed rows with their ``_reason``."""
+    tagged = add_event_time(bronze.select(*BRONZE_COLUMNS, *carry), as_of, s).withColumn(
         "_reason", rejection_reason(s)
     )
     failed = tagged.where(F.col("_reason").isNotNull())
-    passed = standardize_ward_names(tagged.where(F.col("_reason").isNull()).drop("_reason"), wards)
-    others = passed.where(~F.coalesce(F.col("event_type") == ADMIT, F.lit(False)))
-    kept, admits = dedup_admissions(passed)
-    silver = others.select(*SILVER_COLUMNS).unionByName(kept.select(*SILVER_COLUMNS))
-    dropped = dropped_admits(admits, kept, list(REJECTED_COLUMNS))
-    rejected = failed.select(*REJECTED_COLUMNS, F.col("_reason").alias("rejection_reason")).unionByName(
+    return standardize_ward_names(tagged.where(F.col("_reason").isNull()).drop("_reason"), wards), failed
+
+
+def rejected_rows(failed: DataFrame, dropped: DataFrame, as_of: datetime) -> DataFrame:
+    """Rejected rows with their reason: those that failed a check, and admissions that lost to a later one."""
+    return failed.select(*REJECTED_COLUMNS, F.col("_reason").alias("rejection_reason")).unionByName(
         dropped.withColumn("rejection_reason", F.lit("duplicate_admission"))
     ).withColumn("rejected_at", F.lit(as_of).cast("timestamp"))
-    return silver, rejected
+
+
+def clean_events(bronze: DataFrame, wards: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS,
+                 precedence: tuple = ()) -> tuple[DataFrame, DataFrame]:
+    """Bronze -> (silver, rejected). See the module docstring for the rules.
+
+    `precedence` names further columns of `bronze`, kept in silver: of admissions
+    equal in time and message id, the one with their greatest values stays."""
+    passed, failed = check_events(bronze, wards, as_of, s, precedence)
+    others = passed.where(~F.coalesce(F.col("event_type") == ADMIT, F.lit(False)))
+    kept, admits = dedup_admissions(passed, precedence)
+    cols = [*SILVER_COLUMNS, *precedence]
+    silver = others.select(*cols).unionByName(kept.select(*cols))
+    return silver, rejected_rows(failed, dropped_admits(admits, kept, list(REJECTED_COLUMNS)), as_of)
 
 
 def admission_duplicates(bronze: DataFrame, wards: DataFrame, as_of: datetime,
@@ -159,6 +173,13 @@ def union_events(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def both_feeds(file_bronze: DataFrame, broker_bronze: DataFrame) -> DataFrame:
+    """The bronze rows of the landing files and the broker as one table. `feed` is 'file' or
+    'broker', so that the file's row is the greater one where a patient's admission came by both."""
+    feeds = file_bronze.withColumn("feed", F.lit("file")), broker_bronze.withColumn("feed", F.lit("broker"))
+    return union_events(*feeds).select(*BRONZE_COLUMNS, "feed")
+
+
 def event_features(raw: DataFrame) -> DataFrame:
     """Raw events as an analysis table: short names, parsed time, date and hour,
     and marks of admissions and discharges. Nothing is cleaned or left out."""

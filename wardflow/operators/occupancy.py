@@ -120,6 +120,15 @@ def current_occupancy(silver: DataFrame, wards: DataFrame) -> DataFrame:
     )
 
 
+def occupancy_by_feed(silver: DataFrame, wards: DataFrame) -> DataFrame:
+    """Current occupancy from events of both feeds, with the number of events that each brought to a ward."""
+    counts = located_events(silver).groupBy(F.col("ward_id").alias("_ward")).agg(
+        *[F.count_if(F.col("feed") == feed).cast("long").alias(f"{feed}_events") for feed in ("file", "broker")])
+    current = current_occupancy(silver, wards)
+    return current.join(counts, F.col("ward_id") == F.col("_ward")).select(
+        "ward_id", "ward_name", "file_events", "broker_events", *[c for c in current.columns if c not in ("ward_id", "ward_name")])
+
+
 def latest_occupancy(hourly: DataFrame) -> DataFrame:
     """Each ward's last hourly row: its current occupancy without another read of the events."""
     held = ["ward_name", "occupied_beds", "total_beds", "occupancy_percent", "status"]

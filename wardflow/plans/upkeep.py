@@ -12,14 +12,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators import anomaly, baseline, changes, feeds, occupancy, upkeep
+from wardflow.operators import anomaly, baseline, breaches, changes, cleaning, explain, feeds, forecast, occupancy, upkeep
+from wardflow.plans import jobs
 from wardflow.plans.layers import Layers
 from wardflow.schemas import BRONZE_COLUMNS
 from wardflow.session import new_run_dir
 from wardflow.settings import DEFAULT_SETTINGS, Settings, utc
+from wardflow.sources.files import write_events
+from wardflow.sources.messages import parse_messages
 from wardflow.sources.versions import add_change, changes_of, keyed_rows, replace_rows, upsert_rows, whole_rows
 
 LAST_RUN = utc(2026, 3, 31)
+AUDIT_MOMENT = utc(2026, 3, 15)
 
 
 # -- hourly table ----------------------------------------------------------
@@ -119,3 +123,88 @@ def daily_job_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     upsert_rows(L.daily.where(F.col("report_date") < F.lit((L.as_of - timedelta(days=1)).date())), f"{out}/daily", DAILY_KEYS)
     add_change(L.bronze.select(*BRONZE_COLUMNS), f"{out}/bronze")
     return run_daily_job(hourly, out, L.as_of, L.s)
+
+
+# -- two feeds -------------------------------------------------------------
+
+def run_combined_refresh(file_bronze: DataFrame, broker_bronze: DataFrame, wards: DataFrame, out_dir: str, as_of: datetime,
+                         s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Clean both feeds into one silver layer, replacing the last one and its rejected rows, and return each ward's occupancy."""
+    spark = wards.sparkSession
+    silver, rejected = cleaning.clean_events(cleaning.both_feeds(file_bronze, broker_bronze), wards, as_of, s, ("feed",))
+    write_events(silver, f"{out_dir}/silver")
+    rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return occupancy.occupancy_by_feed(spark.read.schema(silver.schema).parquet(f"{out_dir}/silver"), wards)
+
+
+def combined_feed_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ward's current occupancy from the landing files and the broker together."""
+    L = Layers(spark, tables_dir)
+    broker, _ = parse_messages(L.table("adt_broker"), L.as_of)
+    return run_combined_refresh(L.bronze, broker, L.wards, new_run_dir(spark, "both-feeds"), L.as_of, L.s)
+
+
+# -- breaches --------------------------------------------------------------
+
+def run_breach_register(episodes: DataFrame, explanations: DataFrame | None, table: str) -> DataFrame:
+    """Add new breaches to the register and update known ones, whose explanations stay."""
+    known = keyed_rows(episodes.sparkSession, table, breaches.REGISTER_KEYS)
+    return upsert_rows(breaches.register_rows(episodes, explanations, known), table, breaches.REGISTER_KEYS)
+
+
+def breach_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The breach register, as of the day before and then brought up to date with explanations."""
+    L = Layers(spark, tables_dir).materialize("hourly")
+    table = f"{new_run_dir(spark, 'register')}/breaches"
+    yesterday = L.hourly.where(F.col("snapshot_hour") < F.lit(L.as_of - timedelta(days=1)))
+    run_breach_register(breaches.breach_episodes(yesterday, L.s), None, table)
+    told = explain.attach_explanations(L.episodes, jobs.breach_explanation_run(spark, tables_dir))
+    return run_breach_register(L.episodes, told, table)
+
+
+def monitor_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The breaches that the monitor would have reported, had it run every quarter hour of the history; its alerts go to the alert log."""
+    L = Layers(spark, tables_dir)
+    passes = breaches.monitor_passes(L.dense, L.as_of, L.s).checkpoint(eager=True)
+    detected = passes.where(F.col("consecutive_hours") >= L.s.breach_min_hours)
+    breaches.breach_alerts(detected, F.col("pass_time"), L.s).write.mode("append").parquet(f"{new_run_dir(spark, 'replay')}/alerts")
+    return breaches.replayed_breaches(passes, L.s)
+
+
+def breach_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per breach, who was admitted and moved in while it was open."""
+    L = Layers(spark, tables_dir).materialize("silver")
+    return breaches.breach_causes(L.episodes, L.silver)
+
+
+def breach_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The brief for each active breach, as kept in the explanation log."""
+    L = Layers(spark, tables_dir).materialize("hourly")
+    active = L.episodes.where(F.col("status") == "active")
+    prompts = explain.breach_prompts(active, L.current_table, L.baseline, L.zscores, L.as_of)
+    return upsert_rows(prompts, f"{new_run_dir(spark, 'prompts')}/explanation_log", breaches.REGISTER_KEYS)
+
+
+# -- audits and forecasts --------------------------------------------------
+
+def run_occupancy_audit(loads: DataFrame, wards: DataFrame, moment: datetime, as_of: datetime, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each ward's occupancy at `moment` by the numbered loads that had arrived before it, and by all."""
+    history = upkeep.load_history(loads)
+    load_id = history.where(F.col("last_received_at") < F.lit(moment)).agg(F.max("batch_id")).first()[0] or 0
+    return upkeep.compared_versions(upkeep.read_as_of_batch(loads, load_id), loads, wards, moment, as_of, s).select(
+        "ward_id", F.lit(load_id).cast("long").alias("load_id"), "old_rows", "current_rows", (F.col("current_rows") - F.col("old_rows")).alias("added_rows"),
+        "old_occupied_beds", "current_occupied_beds", "old_occupancy_percent", "current_occupancy_percent")
+
+
+def occupancy_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ward's occupancy in mid-March as known then and as known now."""
+    L = Layers(spark, tables_dir)
+    table = f"{new_run_dir(spark, 'audit')}/loads"
+    jobs.run_batch_loads(spark, L.raw, table)
+    return run_occupancy_audit(spark.read.parquet(table), L.wards, AUDIT_MOMENT, L.as_of, L.s)
+
+
+def admission_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ward's expected admissions for the coming week, and for four past weeks beside what came."""
+    L = Layers(spark, tables_dir)
+    return forecast.weekly_forecasts(L.hourly, L.wards, L.as_of.date())
