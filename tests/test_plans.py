@@ -44,4 +44,5 @@ def test_date_filter_prunes_partitions(spark, sf_small):
 
 def test_admits_are_combined_before_the_patient_shuffle(spark, sf_small):
     ep = plan(Layers(spark, sf_small).silver)
-    assert "partial_max" in ep
+    limits = [line for line in ep.splitlines() if "WindowGroupLimit" in line]
+    assert len(limits) == 2 and limits[0].endswith("Final") and limits[1].endswith("Partial")

@@ -12,14 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-EVENT_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 
 def parse_event_ts(text) -> Column:
     """Timestamp of an event time text, or null when it is not valid."""
     t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_timestamp(F.regexp_replace(t, " ", "T"), F.lit(EVENT_TS_FORMAT))
-    return F.when(t.rlike(EVENT_TS_PATTERN), parsed)
+    return F.when(t.rlike(EVENT_TS_PATTERN), t.try_cast("timestamp"))
 
 
 def event_date_of(text) -> Column:

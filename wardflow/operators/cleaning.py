@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.timeparse import parse_event_ts
@@ -71,38 +71,23 @@ def add_event_time(df: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTING
     )
 
 
-_ORDER_FIELDS = ("event_ts", "message_id", "ingestion_timestamp", "source_file")
-
-
-def _admit_order_key(cols: list[str], precedence: tuple = ()) -> Column:
-    """Order of admits within a patient, greatest = kept: event_ts descending
-    with nulls last, then message_id descending, then the `precedence` columns,
-    delivery time and landing file; the remaining columns break any further tie, so the choice
-    is the same on every run even between copies that differ only in, say, a
-    missing ward name."""
-    first = [*_ORDER_FIELDS[:2], *precedence, *_ORDER_FIELDS[2:]]
-    rest = [c for c in cols if c not in first]
-    return F.struct(
-        F.col("event_ts").isNotNull().alias("_has_ts"),
-        *[F.col(c) for c in first],
-        *[F.col(c) for c in rest],
-    )
-
-
 def dedup_admissions(df: DataFrame, precedence: tuple = ()) -> tuple[DataFrame, DataFrame]:
     """(kept, admits): exactly one admit per patient_id survives.
 
-    The kept admit is the greatest order key per patient, computed as a
-    partial (map-side combined) aggregate, so a patient id carrying a large
-    share of all rows does not overload one task, and read back out of the
-    aggregate. Dropped admits are ``admits`` minus ``kept`` as multisets; use
-    ``dropped_admits`` on the columns you need.
+    Kept is the admit with the latest event_ts (nulls last), then the greatest
+    message_id, `precedence` columns and delivery time; a hash of the whole row
+    breaks any further tie, so the choice is the same on every run even between
+    copies that differ only in, say, a missing ward name. Only these fields and
+    the columns that a query needs are shuffled, and every task first drops what
+    loses within its own rows, so a patient id carrying a large share of all rows
+    does not overload one task. Dropped admits are ``admits`` minus ``kept`` as
+    multisets; use ``dropped_admits`` on the columns you need.
     """
-    cols = list(df.columns)
     admits = df.where(F.col("event_type") == ADMIT)
-    best = admits.groupBy("patient_id").agg(F.max(_admit_order_key(cols, precedence)).alias("_best"))
-    kept = best.select(*[F.col(f"_best.{c}").alias(c) for c in cols])
-    return kept, admits
+    order = [F.col(c).desc_nulls_last() for c in ("event_ts", "message_id", *precedence, "ingestion_timestamp", "_mark")]
+    rank = F.row_number().over(Window.partitionBy("patient_id").orderBy(*order))
+    ranked = admits.withColumn("_mark", F.xxhash64(*df.columns)).withColumn("_rank", rank)
+    return ranked.where(F.col("_rank") == 1).select(*df.columns), admits
 
 
 def dropped_admits(admits: DataFrame, kept: DataFrame, cols: list[str]) -> DataFrame:

@@ -160,28 +160,13 @@ def dense_hourly(hourly: DataFrame) -> DataFrame:
     an hour without a row carries the previous hour's percent.
 
     Columns: ward_id, ward_name, snapshot_hour, occupancy_percent, observed.
-    The hour grid is generated per ward (bounded by the span of time), never
-    per event.
+    Hours are generated per ward (bounded by the span of time), never per event.
     """
-    known = hourly.where(F.col("occupancy_percent").isNotNull()).select(
-        "ward_id", "ward_name", "snapshot_hour", "occupancy_percent"
-    )
-    bounds = known.groupBy("ward_id").agg(
-        F.min("snapshot_hour").alias("_lo"), F.max("snapshot_hour").alias("_hi"),
-        F.min("ward_name").alias("_name"),
-    )
-    grid = bounds.select(
-        "ward_id", "_name",
-        F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 HOUR"))).alias("snapshot_hour"),
-    )
-    g = grid.join(known, ["ward_id", "snapshot_hour"], "left")
-    fill_w = Window.partitionBy("ward_id").orderBy("snapshot_hour").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return g.select(
-        "ward_id",
-        F.coalesce(F.col("ward_name"), F.col("_name")).alias("ward_name"),
-        "snapshot_hour",
-        F.last("occupancy_percent", ignorenulls=True).over(fill_w).alias("occupancy_percent"),
-        F.col("occupancy_percent").isNotNull().alias("observed"),
-    )
+    known = hourly.where(F.col("occupancy_percent").isNotNull())
+    hour = F.expr("INTERVAL 1 HOUR")
+    # Each row fills the hours up to the ward's next one.
+    following = F.lead("snapshot_hour").over(Window.partitionBy("ward_id").orderBy("snapshot_hour"))
+    filled = known.withColumn("_last", F.coalesce(following - hour, F.col("snapshot_hour"))).withColumn(
+        "_hour", F.explode(F.sequence("snapshot_hour", "_last", hour)))
+    return filled.select("ward_id", "ward_name", F.col("_hour").alias("snapshot_hour"), "occupancy_percent",
+                         (F.col("_hour") == F.col("snapshot_hour")).alias("observed"))

@@ -238,12 +238,9 @@ def week_over_week(daily: DataFrame) -> DataFrame:
         F.sum(tenths("avg_occupancy_percent")).alias("_s"),
         F.sum("sla_breach_hours").cast("long").alias("this_week_breaches"),
     ).withColumn("weekly_avg", div_round("_s", "_n") / F.lit(10.0))
-    prev = wk.select(
-        "ward_id", "year", (F.col("week_num") + 1).alias("week_num"),
-        F.col("this_week_peak").alias("last_week_peak"),
-        F.col("this_week_breaches").alias("_lwb"),
-    )
-    j = wk.join(prev, ["ward_id", "year", "week_num"], "left")
+    weeks = Window.partitionBy("ward_id", "year").orderBy("week_num")
+    earlier = lambda c: F.when(F.lag("week_num").over(weeks) == F.col("week_num") - 1, F.lag(c).over(weeks))
+    j = wk.withColumn("last_week_peak", earlier("this_week_peak")).withColumn("_lwb", earlier("this_week_breaches"))
     return j.select(
         "ward_id", "ward_name", "year", "week_num", "this_week_peak", "weekly_avg",
         "last_week_peak",
