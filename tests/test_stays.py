@@ -1,5 +1,7 @@
+import random
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.test_cleaning import bronze_df, bronze_row
@@ -65,3 +67,33 @@ def test_the_edge_of_the_baseline_band_is_inside(spark):
     profile = spark.createDataFrame([("W-1", 5, 20.1)], "ward_id string, hour_of_day int, baseline_avg_occupancy double")
     found = feeds.history_with_baseline(hourly, profile).orderBy("snapshot_hour").collect()
     assert [r.outside_band for r in found] == [False, True]
+
+
+def test_double_booked_beds_equal_minute_by_minute_counts(spark):
+    # Made-up events: few beds and patients, repeated lines, ties and missing beds.
+    rng = random.Random(3)
+    start = datetime(2026, 3, 1)
+    rows = []
+    for i in range(160):
+        kind = rng.choice(["ADT_A01", "ADT_A01", "ADT_A02", "ADT_A03"])
+        at = start + timedelta(minutes=rng.randrange(600))
+        rows.append((f"m{i:03}", kind, f"p{rng.randrange(12)}", "W", rng.choice(["B1", "B2", "B3", None]), at.isoformat()))
+    fields = "message_id string, event_type string, patient_id string, ward_id string, bed_id string, timestamp string"
+    census = spark.createDataFrame([("p1", "W", "B1", start), ("p99", "W", "B2", start)], "patient_id string, ward_id string, bed_id string, admitted_at timestamp")
+    as_of = start + timedelta(minutes=700)
+    got = {r[0]: tuple(r)[1:] for r in stays.double_booked_beds(spark.createDataFrame(rows + rows[:40], fields), census, as_of).collect()}
+    events = sorted([(datetime.fromisoformat(t), 1, m, k, w, b or "", p, b) for m, k, p, w, b, t in rows]
+                    + [(start, 0, "", "ADT_A01", "W", "B1", "p1", "B1"), (start, 0, "", "ADT_A01", "W", "B2", "p99", "B2")])
+    want = {}
+    for minute in range(700):
+        now = start + timedelta(minutes=minute)
+        place = {}
+        for at, _, _, kind, _, _, patient, bed in events:
+            if at <= now:
+                place[patient] = None if kind == "ADT_A03" else bed
+        for bed in {b for b in place.values() if b}:
+            held = list(place.values()).count(bed)
+            if held > 1:
+                most, minutes, first = want.get(bed, (0, 0, now))
+                want[bed] = max(most, held), minutes + 1, first
+    assert want and got == {b: (most, pytest.approx(minutes / 60, abs=0.0051), first) for b, (most, minutes, first) in want.items()}

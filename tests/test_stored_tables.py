@@ -106,3 +106,30 @@ def test_upserts_keep_other_keys_and_old_versions(spark):
         assert bag(versions.upsert_rows(rows((None, 3), ("b", 4), ("a", 1)), table, ["k"])) == bag(rows(("a", 1), (None, 3), ("b", 4)))
     assert len(versions.changes_of(spark, table)) == 2
     assert bag(versions.keyed_rows(spark, table, ["k"], version=1)) == bag(rows(("a", 1), (None, 2)))
+
+
+def test_new_fields_get_columns_and_old_rows_stay(spark, odd_dir):
+    # Made-up messages: the second load brings fields that the first one lacks.
+    message = lambda n, more: (b"k", ('{"message_id": "m%d", "event_type": "ADT_A01", "patient_id": "p"%s}' % (n, more)).encode(), "t", 0, n, utc(2026, 3, n))
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    path = f"{new_run_dir(spark, 'test-fields')}/bronze"
+    first = spark.createDataFrame([message(1, ""), message(2, ', "source": null')], schema)
+    assert upkeep.run_new_field_ingest(first, path, utc(2026, 4, 1)).count() == 0
+    later = [message(3, ', "source": "app", "Source": 7'), message(4, ', "source": "x", "partition": {"a": [1]}'), message(5, ', "bed id": true')]
+    for number in (1, 2):
+        found = upkeep.run_new_field_ingest(spark.createDataFrame(later, schema), path, utc(2026, 4, 1)).collect()
+        assert sorted((r[0], r[1], r[2].day, r[3].day) for r in found) == [("Source", 1, 3, 3), ("bed id", 1, 5, 5), ("partition", 1, 4, 4), ("source", 2, 3, 4)]
+        rows = upkeep.stored_bronze(spark, path)
+        assert rows.count() == 2 + 3 * number and len(rows.columns) == len(upkeep.BROKER_COLUMNS) + 4
+        new = [c for c in rows.columns if c not in upkeep.BROKER_COLUMNS]
+        values = {r["offset"]: {r[c] for c in new} - {None} for r in rows.collect()}
+        assert values == {1: set(), 2: set(), 3: {"app", "7"}, 4: {"x", '{"a":[1]}'}, 5: {"true"}}
+
+
+def test_full_rebuild_counts_every_table_and_runs_again(spark, odd_dir):
+    L, out = Layers(spark, odd_dir), new_run_dir(spark, "test-rebuild")
+    runs = [{r["table_name"]: r["row_count"] for r in upkeep.run_full_rebuild(L.raw, L.wards, out, L.as_of).collect()} for _ in range(2)]
+    n = runs[0]
+    assert runs[1] == n and len(n) == 10
+    assert n["bronze_events"] + n["dead_letter"] == L.raw.count() and n["silver_events"] + n["rejected_events"] == n["bronze_events"]
+    assert n["anomaly_flags"] == n["ward_occupancy_hourly"] == L.hourly.count() and n["sla_breaches"] == L.episodes.count()

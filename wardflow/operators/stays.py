@@ -6,6 +6,8 @@ previous discharge. All windows run within one patient.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,35 @@ def _hours(micros: Column) -> Column:
     return micros.cast("decimal(22,0)") / F.lit(3_600_000_000).cast("decimal(10,0)")
 
 
+def _located_patients(bronze: DataFrame, census: DataFrame, s: Settings, *more: str) -> DataFrame:
+    """Events and opening census rows with a patient, a valid type and a valid time."""
+    events = bronze.select("patient_id", parse_event_ts("timestamp").alias("ts"), F.lit(1).alias("source"), "message_id", "event_type", "ward_id", *more)
+    opening = census.select("patient_id", F.col("admitted_at").alias("ts"), F.lit(0).alias("source"), F.lit(None).cast("string").alias("message_id"),
+                            F.lit(ADMIT).alias("event_type"), "ward_id", *more)
+    return events.unionByName(opening).where((F.col("patient_id") != "") & F.col("event_type").isin(*s.event_types) & F.col("ts").isNotNull())
+
+
+def double_booked_beds(bronze: DataFrame, census: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Beds that at least two patients hold at once: the most at one moment, for how long, and since when.
+
+    An admit or transfer puts the patient in its bed until the patient's next event,
+    or until `as_of`. Repeated lines change nothing. Arrivals and departures are summed
+    for each bed and moment before they are followed through time.
+    """
+    order = Window.partitionBy("patient_id").orderBy("ts", "source", "message_id", "event_type", "ward_id", "bed_id")
+    rows = _located_patients(bronze, census, s, "bed_id").distinct().withColumn("end", F.coalesce(F.lead("ts").over(order), F.lit(as_of).cast("timestamp")))
+    held = rows.where((F.col("event_type") != DISCHARGE) & F.col("bed_id").isNotNull() & (F.col("end") > F.col("ts")))
+    steps = F.inline(F.array(F.struct(F.col("ts").alias("moment"), F.lit(1).alias("step")), F.struct(F.col("end").alias("moment"), F.lit(-1).alias("step"))))
+    moments = held.select("bed_id", steps).groupBy("bed_id", "moment").agg(F.sum("step").alias("step"))
+    bed = Window.partitionBy("bed_id").orderBy("moment")
+    patients = F.sum("step").over(bed.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    crowded = moments.withColumn("patients", patients).withColumn("until", F.lead("moment").over(bed)).where("patients > 1")
+    length = F.sum((F.unix_micros("until") - F.unix_micros("moment")).cast("decimal(20,0)"))
+    return crowded.groupBy("bed_id").agg(
+        F.max("patients").alias("most_patients"), F.round(_hours(length), 2).cast("double").alias("double_booked_hours"),
+        F.min("moment").alias("first_double_booked_at"))
+
+
 def patient_stays(bronze: DataFrame, census: DataFrame, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per stay: when and where it began and ended, its transfers and length.
 
@@ -28,11 +59,7 @@ def patient_stays(bronze: DataFrame, census: DataFrame, s: Settings = DEFAULT_SE
     repeated lines change nothing. A discharge without an admit since the last
     one makes no stay; a stay without a discharge is open.
     """
-    events = bronze.select("patient_id", parse_event_ts("timestamp").alias("ts"), F.lit(1).alias("source"), "message_id", "event_type", "ward_id")
-    opening = census.select("patient_id", F.col("admitted_at").alias("ts"), F.lit(0).alias("source"), F.lit(None).cast("string").alias("message_id"),
-                            F.lit(ADMIT).alias("event_type"), "ward_id")
-    rows = events.unionByName(opening).where(
-        (F.col("patient_id") != "") & F.col("event_type").isin(*s.event_types) & F.col("ts").isNotNull()).distinct()
+    rows = _located_patients(bronze, census, s).distinct()
     order = Window.partitionBy("patient_id").orderBy("ts", "source", "message_id", "event_type", "ward_id")
     is_type = lambda t: F.col("event_type") == t
     rows = rows.withColumn("place", F.row_number().over(order)).withColumn(

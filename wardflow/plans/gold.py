@@ -40,6 +40,12 @@ def patient_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stays.patient_stays(L.bronze, L.table("opening_census"), L.s)
 
 
+def double_booked_beds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Beds that the events give to two or more patients at once."""
+    L = Layers(spark, tables_dir)
+    return stays.double_booked_beds(L.bronze, L.table("opening_census"), L.as_of, L.s)
+
+
 def patient_flow_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ward: length of stay beside the configured one, stays per bed and readmissions."""
     return stays.patient_flow_kpis(patient_stays(spark, tables_dir), Layers(spark, tables_dir).table("wards"))

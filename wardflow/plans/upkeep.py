@@ -6,6 +6,7 @@ Every job may stop anywhere and run again: it changes its tables through
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -17,13 +18,14 @@ from wardflow.plans import jobs
 from wardflow.plans.layers import Layers
 from wardflow.schemas import BRONZE_COLUMNS
 from wardflow.session import new_run_dir
-from wardflow.settings import DEFAULT_SETTINGS, Settings, utc
-from wardflow.sources.files import write_events
+from wardflow.settings import DEFAULT_SETTINGS, EVENT_FIELDS, Settings, utc
+from wardflow.sources.files import stored_table, write_events
 from wardflow.sources.messages import parse_messages
 from wardflow.sources.versions import add_change, changes_of, keyed_rows, replace_rows, upsert_rows, whole_rows
 
 LAST_RUN = utc(2026, 3, 31)
 AUDIT_MOMENT = utc(2026, 3, 15)
+BROKER_COLUMNS = ["partition", "offset", *EVENT_FIELDS, "ingestion_timestamp", "event_date"]
 
 
 # -- hourly table ----------------------------------------------------------
@@ -96,7 +98,7 @@ def daily_tasks(hourly: DataFrame, out_dir: str, as_of: datetime, s: Settings =
         old, kept = upkeep.retention_split(bronze, as_of, s.retention_days)
         if not old.isEmpty():
             # Rows archived from one version of bronze replace each other, should the job stop before bronze is rewritten.
-            add_change(old.withColumn("bronze_version", F.lit(version)), f"{out_dir}/archive")
+            add_change(old.withColumn("bronze_version", F.lit(version).cast("long")), f"{out_dir}/archive")
             replace_rows(kept, f"{out_dir}/bronze")
         archive = archived_rows(spark, out_dir)
         return 0 if archive is None else archive.count()
@@ -144,6 +146,44 @@ def combined_feed_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_combined_refresh(L.bronze, broker, L.wards, new_run_dir(spark, "both-feeds"), L.as_of, L.s)
 
 
+def field_columns(fields: list[str], stored: list[str]) -> dict[str, str]:
+    """The column of each new field: its own name, with a checksum of it where another column has the same letters."""
+    used, out = {c.lower(): c for c in stored}, {}
+    for field in sorted(fields):
+        own = field if used.get(field.lower(), field) == field and field not in BROKER_COLUMNS else f"{field}_{zlib.crc32(field.encode()):08x}"
+        used[own.lower()], out[field] = own, own
+    return out
+
+
+def run_new_field_ingest(messages: DataFrame, bronze_path: str, as_of: datetime) -> DataFrame:
+    """Append broker messages to bronze with a text column for each field beyond the known twelve, and list those fields.
+
+    Rows stored earlier read as null in columns that came later. There are as many
+    fields as senders define, so their names come to the driver.
+    """
+    spark = messages.sparkSession
+    good, _ = parse_messages(messages, as_of, new_fields=True)
+    found = good.select("ingestion_timestamp", F.explode("new_fields").alias("field_name", "value")).groupBy("field_name").agg(
+        F.count("*").alias("messages"), F.min("ingestion_timestamp").alias("first_seen_at"), F.max("ingestion_timestamp").alias("last_seen_at"))
+    found = found.checkpoint(eager=True)
+    stored = stored_bronze(spark, bronze_path)
+    columns = field_columns([r[0] for r in found.select("field_name").collect()], BROKER_COLUMNS if stored is None else stored.columns)
+    rows = good.select(*BROKER_COLUMNS, *[F.col("new_fields")[field].alias(name) for field, name in columns.items()])
+    rows.write.mode("append").parquet(bronze_path)
+    return found
+
+
+def stored_bronze(spark: SparkSession, path: str) -> DataFrame | None:
+    """Bronze rows of all loads, with the columns of all; None before the first load."""
+    return None if stored_table(spark, path) is None else spark.read.option("mergeSchema", True).parquet(path)
+
+
+def new_field_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that broker messages carry beyond the known twelve, each with its own column in bronze."""
+    L = Layers(spark, tables_dir)
+    return run_new_field_ingest(L.table("adt_broker"), f"{new_run_dir(spark, 'new-fields')}/bronze", L.as_of)
+
+
 # -- breaches --------------------------------------------------------------
 
 def run_breach_register(episodes: DataFrame, explanations: DataFrame | None, table: str) -> DataFrame:
@@ -208,3 +248,34 @@ def admission_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ward's expected admissions for the coming week, and for four past weeks beside what came."""
     L = Layers(spark, tables_dir)
     return forecast.weekly_forecasts(L.hourly, L.wards, L.as_of.date())
+
+
+# -- everything at once ----------------------------------------------------
+
+def run_full_rebuild(raw: DataFrame, wards: DataFrame, out_dir: str, as_of: datetime, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Rebuild every layer from the landed lines, each from the stored tables before it, and count what every table holds.
+
+    The figures of the bronze and silver checks are stored as `checks`.
+    """
+    spark = raw.sparkSession
+    path = lambda name: f"{out_dir}/{name}"
+    checks = {"bronze": jobs.run_bronze_ingest(raw, path("bronze_events"), path("dead_letter"), as_of),
+              "silver": jobs.run_silver_clean(spark, path("bronze_events"), wards, path("silver_events"), path("rejected_events"), as_of, s)}
+    for name, figures in checks.items():
+        figures.write.mode("overwrite").json(f"{out_dir}/checks/{name}")
+    gold = jobs.run_gold_refresh(spark, jobs.read_silver(spark, path("silver_events")), wards, path("gold"), as_of, s)
+    hourly = spark.read.parquet(gold["hourly"]).select(*occupancy.HOURLY_COLUMNS)
+    breaches.breach_episodes(hourly, s).write.mode("overwrite").parquet(path("sla_breaches"))
+    jobs.run_anomaly_scoring(spark, gold["hourly"], None, path("anomaly_flags"), s)
+    tables = [("bronze", "bronze_events", None), ("bronze", "dead_letter", None), ("silver", "silver_events", None), ("silver", "rejected_events", None),
+              ("gold", "ward_occupancy_current", gold["current"]), ("gold", "ward_occupancy_hourly", gold["hourly"]),
+              ("gold", "ward_occupancy_daily", gold["daily"]), ("gold", "ward_baseline", gold["baseline"]),
+              ("breaches", "sla_breaches", None), ("anomalies", "anomaly_flags", None)]
+    counts = [(stage, name, spark.read.parquet(where or path(name)).count()) for stage, name, where in tables]
+    return spark.createDataFrame(counts, "stage string, table_name string, row_count bigint")
+
+
+def full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All landing files taken through every layer, with the row count of each table."""
+    L = Layers(spark, tables_dir)
+    return run_full_rebuild(L.raw, L.wards, new_run_dir(spark, "rebuild"), L.as_of, L.s)

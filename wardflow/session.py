@@ -8,6 +8,7 @@ Only when it is unset, as in local tests, do we create one.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,9 +49,11 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; created locally only when none is set."""
+    """The shared checkpoint folder; created locally only when none is set and all tasks run on this machine."""
     d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="wardflow-ckpt-")
         spark.conf.set(CHECKPOINT_KEY, d)
         spark.sparkContext.setCheckpointDir(d)
