@@ -86,7 +86,9 @@ def dedup_admissions(df: DataFrame, precedence: tuple = ()) -> tuple[DataFrame,
     admits = df.where(F.col("event_type") == ADMIT)
     order = [F.col(c).desc_nulls_last() for c in ("event_ts", "message_id", *precedence, "ingestion_timestamp", "_mark")]
     rank = F.row_number().over(Window.partitionBy("patient_id").orderBy(*order))
-    ranked = admits.withColumn("_mark", F.xxhash64(*df.columns)).withColumn("_rank", rank)
+    # A name counts by its key, which is the same before and after it is standardized.
+    mark = F.xxhash64(*[name_key(c) if c == "ward_name" else F.col(c) for c in df.columns])
+    ranked = admits.withColumn("_mark", mark).withColumn("_rank", rank)
     return ranked.where(F.col("_rank") == 1).select(*df.columns), admits
 
 
@@ -107,14 +109,14 @@ def with_kept_admit(dropped: DataFrame, kept: DataFrame) -> DataFrame:
     return dropped.join(k, "patient_id")
 
 
-def check_events(bronze: DataFrame, wards: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS,
+def check_events(bronze: DataFrame, as_of: datetime, s: Settings = DEFAULT_SETTINGS,
                  carry: tuple = ()) -> tuple[DataFrame, DataFrame]:
-    """Rules 1 to 4, which judge each row by itself: (passed, failed), failed rows with their ``_reason``."""
+    """Rules 1 to 3, which judge each row by itself: (passed, failed), failed rows with their ``_reason``."""
     tagged = add_event_time(bronze.select(*BRONZE_COLUMNS, *carry), as_of, s).withColumn(
         "_reason", rejection_reason(s)
     )
     failed = tagged.where(F.col("_reason").isNotNull())
-    return standardize_ward_names(tagged.where(F.col("_reason").isNull()).drop("_reason"), wards), failed
+    return tagged.where(F.col("_reason").isNull()).drop("_reason"), failed
 
 
 def rejected_rows(failed: DataFrame, dropped: DataFrame, as_of: datetime) -> DataFrame:
@@ -130,12 +132,14 @@ def clean_events(bronze: DataFrame, wards: DataFrame, as_of: datetime, s: Settin
 
     `precedence` names further columns of `bronze`, kept in silver: of admissions
     equal in time and message id, the one with their greatest values stays."""
-    passed, failed = check_events(bronze, wards, as_of, s, precedence)
+    passed, failed = check_events(bronze, as_of, s, precedence)
     others = passed.where(~F.coalesce(F.col("event_type") == ADMIT, F.lit(False)))
     kept, admits = dedup_admissions(passed, precedence)
     cols = [*SILVER_COLUMNS, *precedence]
-    silver = others.select(*cols).unionByName(kept.select(*cols))
-    return silver, rejected_rows(failed, dropped_admits(admits, kept, list(REJECTED_COLUMNS)), as_of)
+    # Names don't decide which rows stay, so one join standardizes all that do.
+    silver = standardize_ward_names(others.select(*cols).unionByName(kept.select(*cols)), wards)
+    dropped = standardize_ward_names(dropped_admits(admits, kept, list(REJECTED_COLUMNS)), wards)
+    return silver, rejected_rows(failed, dropped, as_of)
 
 
 def admission_duplicates(bronze: DataFrame, wards: DataFrame, as_of: datetime,
