@@ -134,8 +134,8 @@ def test_identical_rows_are_spread_and_all_come_back(spark):
     assert left == {(5, False): 3000, (None, False): 2, (6, True): 1, (7, False): 1}
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 20, 200])
-def test_benchmark_hits_equal_brute_force(spark, docs, texts, block_bytes):
+@pytest.mark.parametrize("slots", [contamination.FILTER_SLOTS, 8])
+def test_benchmark_hits_equal_brute_force(spark, docs, texts, slots):
     items = [(1, texts[9]), (2, "TWO, words!"), (3, None), (4, "..."), (None, texts[5][:400]), (1, "one"), (10, texts[8])]
     speak = lambda t: re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(t))
     known = {}
@@ -145,7 +145,7 @@ def test_benchmark_hits_equal_brute_force(spark, docs, texts, block_bytes):
         for a in range(len(words) - size + 1 if size else 0):
             known.setdefault(tuple(words[a:a + size]), set()).add(item)
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    found = contamination.contamination_report(docs, benchmark, docs.columns, block_bytes)
+    found = contamination.contamination_report(docs, benchmark, docs.columns, slots)
     for r in found.collect():
         words, hit, which = speak(r["row"]["text"]), set(), set()
         for size in {len(k) for k in known}:
