@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators import anomaly, baseline, breaches, changes, cleaning, explain, feeds, forecast, occupancy, upkeep
+from wardflow.operators import anomaly, baseline, breaches, changes, cleaning, explain, feeds, forecast, occupancy, upkeep, warning
 from wardflow.plans import jobs
 from wardflow.plans.layers import Layers
 from wardflow.schemas import BRONZE_COLUMNS
@@ -250,6 +250,12 @@ def admission_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.weekly_forecasts(L.hourly, L.wards, L.as_of.date())
 
 
+def breach_warning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk that a capacity breach begins, per ward and day, for today and the 90 days before it."""
+    L = Layers(spark, tables_dir).materialize("dense")
+    return warning.breach_warnings(L.dense, L.episodes, L.as_of.date())
+
+
 # -- everything at once ----------------------------------------------------
 
 def run_full_rebuild(raw: DataFrame, wards: DataFrame, out_dir: str, as_of: datetime, s: Settings = DEFAULT_SETTINGS) -> DataFrame:
