@@ -222,14 +222,15 @@ def test_mix_counts_each_repeated_row(spark):
         assert len(found) == -(-budget // 50) and {r["row"]["doc_id"] for r in found} == {1}
 
 
-def test_top_inner_products_equal_brute_force(spark):
+@pytest.mark.parametrize("tile_queries", [neighbours.TILE_QUERIES, 3])
+def test_top_inner_products_equal_brute_force(spark, tile_queries):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(np.float32(x)) for x in rng.normal(size=5)]) for i in range(120)]
     vectors += [(200 + i, vectors[7][1]) for i in range(20)] + [(300, None), (301, [None] * 5), (302, [float("nan")] * 5), (303, [float("inf")] * 5), (None, [1.0] * 5)]
     df = spark.createDataFrame(vectors, "vec_id bigint, embedding array<float>")
     whole = {i: np.floor(256 * np.array(v)).astype(int) for i, v in vectors if i is not None and i < 300}
     found = {}
-    for r in neighbours.top_inner_products(df, F.col("vec_id") % 10 == 0, pivots=8).orderBy("query_id", "rank").collect():
+    for r in neighbours.top_inner_products(df, F.col("vec_id") % 10 == 0, pivots=8, tile_queries=tile_queries).orderBy("query_id", "rank").collect():
         found.setdefault(r["query_id"], []).append((r["vec_id"], r["score"]))
     assert found == {q: sorted(((i, int(v @ whole[q])) for i, v in whole.items() if i != q), key=lambda x: (-x[1], x[0]))[:5] for q in whole if q % 10 == 0}
     assert neighbours.top_inner_products(df.limit(0), F.lit(True)).count() == 0

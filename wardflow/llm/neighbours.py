@@ -8,6 +8,8 @@ that can hold a nearer vector. Cells are solved locally, in tiles of bounded siz
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -17,11 +19,13 @@ from pyspark.sql import functions as F
 from wardflow.llm.common import read_table, saved, with_report
 
 TOP = 5
-PIVOTS = 64
+# Pivots grow with the square root of the rows between these, so that cells stay small.
+LEAST_PIVOTS, MOST_PIVOTS = 64, 1024
 QUERY_EVERY = 50
 # Expected rows of a tile's two sides; larger cells and more queries make more tiles.
 TILE_VECTORS = 1 << 14
 TILE_QUERIES = 1 << 13
+ROUTED_AT_ONCE = 1 << 9
 _EXACT = float(1 << 53)
 
 
@@ -56,7 +60,8 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array([[int(v) for v in row] for row in a], object) @ np.array([[int(v) for v in row] for row in b], object).T
 
 
-def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, pivots: int = PIVOTS) -> DataFrame:
+def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, pivots: int | None = None,
+                       tile_queries: int = TILE_QUERIES) -> DataFrame:
     """For each query (query_id, rank, vec_id, score) of its `top` largest inner products.
 
     `vectors` has vec_id and embedding; `is_query` tells which rows are queries.
@@ -65,6 +70,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
     those with null or non-finite components take no part. Of repeated ids each row
     is a candidate, and queries with the same id and vector are one query. Shorter
     vectors count as filled with zeros. Scores beyond a long are cut to its limits.
+    A cell's vectors are copied once for each `tile_queries` queries that need the cell.
     """
     def packed(columns: list[pa.Array]) -> list[pa.Array]:
         matrix, fine = _matrix(columns[0])
@@ -78,8 +84,9 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
     rows = (rows.where("vector is not null").groupBy("row.vec_id", "vector", "norm", "width")
             .agg(F.max("row.is_query").alias("is_query"), F.least(F.count("*"), F.lit(top)).cast("int").alias("copies")))
     rows = saved(rows, "vectors")
-    size = rows.agg(F.max("norm"), F.max("width"), F.count_if("is_query")).first()
-    reach, width, n_queries = size[0] or 0.0, int(size[1] or 0), size[2]
+    size = rows.agg(F.max("norm"), F.max("width"), F.count("*")).first()
+    reach, width = size[0] or 0.0, int(size[1] or 0)
+    pivots = pivots or min(MOST_PIVOTS, max(LEAST_PIVOTS, math.isqrt(size[2]) // 8))
     chosen = rows.orderBy(F.xxhash64("vec_id", "vector")).limit(pivots).select("vector").collect()
     centres = _filled([bytes(r[0]) for r in chosen], width)
     centres = np.hstack([centres, np.sqrt(np.maximum(reach - (centres**2).sum(1), 0))[:, None]])
@@ -112,21 +119,29 @@ def top_inner_products(vectors: DataFrame, is_query: Column, top: int = TOP, piv
     slack = 1e-6 * (1 + np.sqrt(reach))
 
     def routed(columns: list[pa.Array]) -> list[pa.Array]:
-        away = distances(columns[0].to_pylist(), query=True)
-        # The distance within which `top` vectors with other ids than the query's lie for sure.
-        own = columns[1].to_numpy()[:, None, None] == least_ids[None, :used]
-        bound = np.sort(np.where(own, np.inf, away[:, :, None] + least[None, :used]).reshape(len(away), -1), 1)[:, top - 1] + slack
-        needed = (away - bound[:, None] <= high[:used]) & (away + bound[:, None] >= low[:used])
-        return [pa.array([np.flatnonzero(x).tolist() for x in needed], pa.list_(pa.int32()))]
-
-    chunks = 1 + n_queries // TILE_QUERIES
-    tiles = F.element_at(F.array(*(F.lit(int(n)) for n in parts)), F.col("cell") + 1)
+        packed_rows, names, needed = columns[0].to_pylist(), columns[1].to_numpy(), []
+        for at in range(0, len(names), ROUTED_AT_ONCE):
+            away = distances(packed_rows[at:at + ROUTED_AT_ONCE], query=True)
+            # The distance within which `top` vectors with other ids than the query's lie for sure.
+            own = names[at:at + ROUTED_AT_ONCE, None, None] == least_ids[None, :used]
+            bound = np.sort(np.where(own, np.inf, away[:, :, None] + least[None, :used]).reshape(len(away), -1), 1)[:, top - 1] + slack
+            near = (away - bound[:, None] <= high[:used]) & (away + bound[:, None] >= low[:used])
+            needed += [np.flatnonzero(x).tolist() for x in near]
+        return [pa.array(needed, pa.list_(pa.int32()))]
+
     queries = with_report(rows.where("is_query"), ["vector", "vec_id"], ["vec_id", "vector"], "cells array<int>", routed)
-    queries = (queries.select("row.*", F.explode("cells").alias("cell")).withColumn("chunk", F.pmod(F.xxhash64("vec_id"), F.lit(chunks)))
-               .withColumn("part", F.explode(F.sequence(F.lit(0), tiles - 1))))
+    queries = saved(queries.select("row.*", F.explode("cells").alias("cell")), "routes")
+    chunks = np.zeros(pivots, np.int64)
+    for r in queries.groupBy("cell").count().collect():
+        chunks[r["cell"]] = -(-r["count"] // tile_queries)
+    # Tiles of each cell: parts of its vectors times chunks of the queries that need it.
+    of_cell = lambda counts: F.element_at(F.array(*(F.lit(int(n)) for n in counts)), F.col("cell") + 1)
+    numbers = lambda count: F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+    queries = (queries.withColumn("chunk", F.pmod(F.xxhash64("vec_id", "vector"), of_cell(chunks)).cast("int"))
+               .withColumn("part", numbers(of_cell(parts))))
     data = (cells.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
-            .select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id", "vector"), tiles).cast("int").alias("part"))
-            .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(chunks - 1).cast("bigint")))))
+            .select("vec_id", "vector", "cell", F.pmod(F.xxhash64("vec_id", "vector"), of_cell(parts)).cast("int").alias("part"))
+            .withColumn("chunk", numbers(of_cell(chunks))))
 
     def solved(asked: pa.Table, held: pa.Table) -> pa.Table:
         order = np.argsort(held["vec_id"].to_numpy(), kind="stable")
