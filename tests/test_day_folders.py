@@ -36,3 +36,12 @@ def test_a_day_of_many_wards_is_one_file(spark, two_days, query, run, layers):
     (new,) = set(glob.glob(runs)) - earlier
     stored = {name: glob.glob(f"{new}/{name}/**/*.parquet", recursive=True) for name in layers}
     assert {name: len(files) for name, files in stored.items()} == layers
+
+
+def test_landed_lines_are_appended_by_day(spark, two_days):
+    run = new_run_dir(spark, "test-landing")
+    spark.read.parquet(f"{two_days}/adt_events.parquet").coalesce(1).write.json(f"{run}/landing")
+    landing = ingest.stream_landing_files(spark, f"{run}/landing")
+    ingest.await_all(ingest.landing_to_bronze(landing, f"{run}/bronze", f"{run}/dead_letter", f"{run}/_ckpt", DEFAULT_AS_OF))
+    assert spark.read.parquet(f"{run}/bronze").count() == 12
+    assert len(glob.glob(f"{run}/bronze/**/*.parquet", recursive=True)) == 2
