@@ -30,6 +30,7 @@ def two_days(spark, odd_dir):
     (upkeep.combined_feed_refresh, "both-feeds", {"silver": 2}),
     (streams.live_admissions, "live-admissions", {"bronze": 2}),
     (streams.live_occupancy, "live-occupancy", {"silver": 2}),
+    (streams.silver_stream, "silver-stream", {"bronze": 2, "silver": 2}),
 ])
 def test_a_day_of_many_wards_is_one_file(spark, two_days, query, run, layers):
     runs = f"{shared_dir(spark)}/wardflow-runs/{run}-*"
