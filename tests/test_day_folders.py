@@ -48,3 +48,10 @@ def test_landed_lines_are_appended_by_day(spark, two_days):
     ingest.await_all(ingest.landing_to_bronze(landing, f"{run}/bronze", f"{run}/dead_letter", f"{run}/_ckpt", DEFAULT_AS_OF))
     assert spark.read.parquet(f"{run}/bronze").count() == 12
     assert len(glob.glob(f"{run}/bronze/**/*.parquet", recursive=True)) == 2
+
+
+def test_gold_reads_stored_events(spark, two_days):
+    new_run_dir(spark, "test-gold")
+    events = jobs.occupancy_events(Layers(spark, two_days))
+    assert events.where(F.col("event_ts").isNotNull()).count() == 12
+    assert "FileScan" not in events._jdf.queryExecution().executedPlan().toString()
