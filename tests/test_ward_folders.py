@@ -2,13 +2,15 @@
 
 import glob
 import re
+from datetime import datetime
 
 import pytest
 
 from wardflow.operators.ingest import ingest_bronze
 from wardflow.session import new_run_dir
 from wardflow.settings import DEFAULT_AS_OF
-from wardflow.sources.files import write_events, write_gold
+from wardflow.sources.files import SMALL_FILES, write_events, write_gold
+from wardflow.streaming import ingest
 from tests.test_stored_tables import lines_table
 
 
@@ -34,3 +36,15 @@ def test_files_of_a_written_layer(spark, bronze):
     write_gold(bronze, f"{run}/gold")
     lean(f"{run}/gold", 6)
     assert spark.read.parquet(f"{run}/bronze").count() == spark.read.parquet(f"{run}/gold").count() == 24
+
+
+def test_files_of_a_streamed_layer(spark):
+    run = new_run_dir(spark, "test-ward-stream")
+    value = '{"message_id": "m%d", "event_type": "ADT_A01", "patient_id": "P", "ward_id": "W-%d", "timestamp": "2026-03-0%dT10:00:00"}'
+    rows = [(b"W", (value % (i, i % 6, 1 + i // 6 % 2)).encode(), "adt", 0, i, datetime(2026, 3, 3)) for i in range(24)]
+    spark.createDataFrame(rows, ingest.BROKER_SCHEMA).write.parquet(f"{run}/broker")
+    before = [spark.conf.get(k, None) for k in SMALL_FILES]
+    ingest.await_all(ingest.broker_to_bronze(ingest.stream_broker_files(spark, f"{run}/broker"), f"{run}/bronze", f"{run}/dead", f"{run}/_ckpt", DEFAULT_AS_OF))
+    lean(f"{run}/bronze", 12)
+    assert spark.read.parquet(f"{run}/bronze").count() == 24
+    assert [spark.conf.get(k, None) for k in SMALL_FILES] == before
