@@ -1,6 +1,8 @@
 """Jobs that read the hourly layer several times work it out from the events once."""
 
-from wardflow.plans import breaches
+import pytest
+
+from wardflow.plans import breaches, jobs
 from wardflow.plans.layers import Layers
 
 
@@ -11,3 +13,18 @@ def from_events(df) -> bool:
 def test_alert_feed_reads_stored_hours(spark, sf_small):
     assert from_events(Layers(spark, sf_small).hourly)
     assert not from_events(breaches.alert_feed(spark, sf_small))
+
+
+@pytest.mark.parametrize("query, step, hourly", [
+    (jobs.sla_monitoring_run, "run_sla_monitor", lambda spark, hours, *rest: hours),
+])
+def test_breach_jobs_read_stored_hours(spark, sf_small, monkeypatch, query, step, hourly):
+    work, read = getattr(jobs, step), []
+
+    def watched(*args):
+        read.append(from_events(hourly(*args)))
+        return work(*args)
+
+    monkeypatch.setattr(jobs, step, watched)
+    query(spark, sf_small)
+    assert read and not any(read)
