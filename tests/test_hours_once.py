@@ -2,7 +2,7 @@
 
 import pytest
 
-from wardflow.plans import breaches, jobs
+from wardflow.plans import breaches, jobs, upkeep
 from wardflow.plans.layers import Layers
 
 
@@ -18,6 +18,7 @@ def test_alert_feed_reads_stored_hours(spark, sf_small):
 @pytest.mark.parametrize("query, step, hourly", [
     (jobs.sla_monitoring_run, "run_sla_monitor", lambda spark, hours, *rest: hours),
     (jobs.breach_explanation_run, "run_breach_explanations", lambda spark, L, *rest: L.hourly),
+    (upkeep.breach_register, "run_breach_explanations", lambda spark, L, *rest: L.hourly),
 ])
 def test_breach_jobs_read_stored_hours(spark, sf_small, monkeypatch, query, step, hourly):
     work, read = getattr(jobs, step), []
