@@ -3,7 +3,7 @@ partition filters at the scan, partial aggregation before shuffles."""
 
 from pyspark.sql import functions as F
 
-from wardflow.plans import anomalies, breaches, gold, questions
+from wardflow.plans import anomalies, breaches, gold, jobs, questions
 from wardflow.plans.layers import Layers
 from wardflow.sources.files import read_layer, write_events
 from wardflow.session import new_run_dir
@@ -42,6 +42,12 @@ def test_date_filter_prunes_partitions(spark, sf_small):
     assert day.count() == L.bronze.where(F.col("event_date") == F.lit("2026-03-31").cast("date")).count()
 
 
+def test_day_scan_lists_only_its_day(spark, sf_small):
+    day = jobs.bronze_day_scan(spark, sf_small, "2026-03-31")
+    assert day.count() and all("/event_date=2026-03-31/" in f for f in day.inputFiles())
+    assert jobs.bronze_day_scan(spark, sf_small, "1990-01-01").count() == 0
+
+
 def test_admits_are_combined_before_the_patient_shuffle(spark, sf_small):
     ep = plan(Layers(spark, sf_small).silver)
     limits = [line for line in ep.splitlines() if "WindowGroupLimit" in line]
