@@ -7,6 +7,8 @@ from datetime import datetime
 import pytest
 
 from wardflow.operators.ingest import ingest_bronze
+from wardflow.plans import jobs
+from wardflow.plans.layers import Layers
 from wardflow.session import new_run_dir
 from wardflow.settings import DEFAULT_AS_OF
 from wardflow.sources.files import SMALL_FILES, write_events, write_gold
@@ -48,3 +50,11 @@ def test_files_of_a_streamed_layer(spark):
     lean(f"{run}/bronze", 12)
     assert spark.read.parquet(f"{run}/bronze").count() == 24
     assert [spark.conf.get(k, None) for k in SMALL_FILES] == before
+
+
+def test_cleaning_opens_the_files_of_bronze_once(spark, bronze, odd_dir):
+    run = new_run_dir(spark, "test-clean-once")
+    write_events(bronze, f"{run}/bronze")
+    funnel = jobs.run_silver_clean(spark, f"{run}/bronze", Layers(spark, odd_dir).wards, f"{run}/silver", f"{run}/rejected", DEFAULT_AS_OF)
+    assert funnel.first()["input_rows"] == 24
+    assert not [f for f in funnel.inputFiles() if f"{run}/bronze/" in f]
