@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from wardflow.operators.ingest import ingest_bronze
-from wardflow.plans import jobs
+from wardflow.plans import jobs, upkeep
 from wardflow.plans.layers import Layers
 from wardflow.session import new_run_dir
 from wardflow.settings import DEFAULT_AS_OF
@@ -58,3 +58,18 @@ def test_cleaning_opens_the_files_of_bronze_once(spark, bronze, odd_dir):
     funnel = jobs.run_silver_clean(spark, f"{run}/bronze", Layers(spark, odd_dir).wards, f"{run}/silver", f"{run}/rejected", DEFAULT_AS_OF)
     assert funnel.first()["input_rows"] == 24
     assert not [f for f in funnel.inputFiles() if f"{run}/bronze/" in f]
+
+
+class Reached(Exception):
+    """Ends a job at the step that a test looks at."""
+
+
+def test_a_rebuild_opens_the_files_of_silver_once_for_gold(spark, odd_dir, monkeypatch):
+    def gold_refresh(spark, silver, *rest):
+        raise Reached(silver.count(), silver.inputFiles())
+
+    monkeypatch.setattr(jobs, "run_gold_refresh", gold_refresh)
+    lines = lines_table(spark, [(f"m{i}", "ADT_A01", f"p{i}", f"W-{i % 3}", "2026-03-01T10:00:00", 4) for i in range(6)])
+    with pytest.raises(Reached) as reached:
+        upkeep.run_full_rebuild(lines, Layers(spark, odd_dir).wards, new_run_dir(spark, "test-rebuild-once"), DEFAULT_AS_OF)
+    assert reached.value.args == (6, [])
