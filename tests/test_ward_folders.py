@@ -73,3 +73,15 @@ def test_a_rebuild_opens_the_files_of_silver_once_for_gold(spark, odd_dir, monke
     with pytest.raises(Reached) as reached:
         upkeep.run_full_rebuild(lines, Layers(spark, odd_dir).wards, new_run_dir(spark, "test-rebuild-once"), DEFAULT_AS_OF)
     assert reached.value.args == (6, [])
+
+
+def trend_of_wards(rolling):
+    raise Reached(rolling.columns)
+
+
+def test_gold_is_read_without_a_column_of_its_folders(spark, bronze, odd_dir, monkeypatch):
+    monkeypatch.setattr(jobs.baseline, "current_trend", trend_of_wards)
+    silver = bronze.withColumn("event_ts", bronze["timestamp"].cast("timestamp"))
+    with pytest.raises(Reached) as reached:
+        jobs.run_gold_refresh(spark, silver, Layers(spark, odd_dir).wards, new_run_dir(spark, "test-gold-files"), DEFAULT_AS_OF)
+    assert "ward_id" in reached.value.args[0] and "ward" not in reached.value.args[0]
