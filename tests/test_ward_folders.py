@@ -85,3 +85,14 @@ def test_gold_is_read_without_a_column_of_its_folders(spark, bronze, odd_dir, mo
     with pytest.raises(Reached) as reached:
         jobs.run_gold_refresh(spark, silver, Layers(spark, odd_dir).wards, new_run_dir(spark, "test-gold-files"), DEFAULT_AS_OF)
     assert "ward_id" in reached.value.args[0] and "ward" not in reached.value.args[0]
+
+
+def test_a_snapshot_reads_gold_without_a_column_of_its_folders(spark, bronze, odd_dir, monkeypatch):
+    L, run = Layers(spark, odd_dir), new_run_dir(spark, "test-snapshot-files")
+    write_gold(bronze, f"{run}/rolling")
+    bronze.write.parquet(f"{run}/current")
+    monkeypatch.setattr(jobs.baseline, "current_trend", trend_of_wards)
+    silver = bronze.withColumn("event_ts", bronze["timestamp"].cast("timestamp"))
+    with pytest.raises(Reached) as reached:
+        jobs.run_hourly_snapshot(spark, silver, L.wards, {k: f"{run}/{k}" for k in ("current", "rolling", "hourly")}, f"{run}/out", L.as_of)
+    assert "ward_id" in reached.value.args[0] and "ward" not in reached.value.args[0]
