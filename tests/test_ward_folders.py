@@ -5,6 +5,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from wardflow.operators.ingest import ingest_bronze
 from wardflow.plans import jobs, upkeep
@@ -81,9 +82,11 @@ def trend_of_wards(rolling):
 
 def test_gold_is_read_without_a_column_of_its_folders(spark, bronze, odd_dir, monkeypatch):
     monkeypatch.setattr(jobs.baseline, "current_trend", trend_of_wards)
-    silver = bronze.withColumn("event_ts", bronze["timestamp"].cast("timestamp"))
+    wards = Layers(spark, odd_dir).wards
+    known = F.lit(wards.agg(F.min("ward_id")).first()[0])
+    silver = bronze.withColumn("event_ts", F.col("timestamp").cast("timestamp")).withColumn("ward_id", known)
     with pytest.raises(Reached) as reached:
-        jobs.run_gold_refresh(spark, silver, Layers(spark, odd_dir).wards, new_run_dir(spark, "test-gold-files"), DEFAULT_AS_OF)
+        jobs.run_gold_refresh(spark, silver, wards, new_run_dir(spark, "test-gold-files"), DEFAULT_AS_OF)
     assert "ward_id" in reached.value.args[0] and "ward" not in reached.value.args[0]
 
 
